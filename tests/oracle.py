@@ -1,5 +1,6 @@
 """Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -22,8 +23,15 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
