@@ -118,3 +118,55 @@ def running_totals(
         result = result.withColumn(f"_cum_{n}", F.col(f"_local_{n}") + F.col(f"_off_{n}"))
     drop = ["_slice", "_local_position", "_off_n"] + [c for n in names for c in (f"_v_{n}", f"_local_{n}", f"_off_{n}")]
     return result.drop(*drop)
+
+
+def consecutive_square_diffs(df: DataFrame, order_col: str, value_col: str, slices: int | None = None) -> float:
+    """Sum over consecutive rows in ``order_col`` order of (v_t - v_(t-1))^2.
+
+    Rows are range-partitioned into ordered slices; each task sorts its slice and
+    returns one summary row (first value, last value, inner sum). The summaries,
+    one per slice, are joined up on the driver by adding the squared jump between
+    neighbouring slices. ``order_col`` should be unique so the order is total.
+    """
+    spark = df.sparkSession
+    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.select(order_col, F.col(value_col).cast("double").alias("_v"))
+        .repartitionByRange(n_slices, order_col)
+        .sortWithinPartitions(order_col)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+
+    def summarize(batches):
+        import numpy as np
+        import pandas as pd
+
+        first = last = None
+        inner = 0.0
+        count = 0
+        slice_id = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            v = pdf["_v"].to_numpy(dtype="float64")
+            slice_id = int(pdf["_slice"].iloc[0])
+            if last is None:
+                first = float(v[0])
+            else:
+                inner += float((v[0] - last) ** 2)
+            inner += float(np.sum(np.diff(v) ** 2))
+            last = float(v[-1])
+            count += len(v)
+        if count:
+            yield pd.DataFrame({"_slice": [slice_id], "first": [first], "last": [last], "inner": [inner], "n": [count]})
+
+    parts = ranged.mapInPandas(summarize, "_slice int, first double, last double, inner double, n long").collect()
+    parts.sort(key=lambda r: r["_slice"])
+    total = 0.0
+    previous = None
+    for p in parts:
+        total += p["inner"]
+        if previous is not None:
+            total += (p["first"] - previous) ** 2
+        previous = p["last"]
+    return total
