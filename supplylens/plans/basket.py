@@ -107,3 +107,12 @@ SELECT (row_number() OVER (ORDER BY lift DESC, confidence DESC, rule))::INT AS r
   supp_antecedent, supp_consequent, supp_pair, confidence, lift
 FROM rl WHERE lift > 1.05 ORDER BY lift DESC, confidence DESC, rule LIMIT 12
 """
+
+WEEKLY_ITEM_SALES_SQL = """
+WITH ln AS (SELECT DISTINCT * FROM basket_lines),
+c AS (SELECT *, upper(trim(item)) AS it,
+        floor((epoch_us(sold_at) - 1688342400000000) / 604800000000.0)::BIGINT + 1 AS week_no
+      FROM ln WHERE item IS NOT NULL)
+SELECT it AS item, week_no, count(*) AS lines, count(DISTINCT txn_id) AS baskets, sum(qty)::BIGINT AS qty_total
+FROM c GROUP BY it, week_no
+"""

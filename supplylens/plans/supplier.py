@@ -142,3 +142,11 @@ FROM t
 
 VENDOR_TIERS_SQL = """
 SELECT vendor, composite, tier FROM (""" + VENDOR_SCORECARD_SQL + ")"
+
+VENDOR_P_CHART_SQL = _KEPT_SQL + """
+SELECT vendor, round_even(p_bar * 10000, 0) / 10000 AS p_bar, round_even(ucl * 10000, 0) / 10000 AS ucl,
+  round_even(lcl * 10000, 0) / 10000 AS lcl,
+  (SELECT count(*) FROM k WHERE k.vendor = lim2.vendor
+     AND (k.defects::DOUBLE / k.sample_size > lim2.ucl OR k.defects::DOUBLE / k.sample_size < lim2.lcl)) AS points_beyond_limits
+FROM lim2
+"""
