@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from supplylens.operators import features as feat
 from supplylens.operators import models
+from supplylens.sources.sinks import ensure_checkpoint_dir
 
 NUMERIC = ("distance_km", "congestion_index", "truck_age_yrs", "border_toll_halts", "load_tonnes", "festival_window")
 CATEGORICAL = ("weather", "carrier")
@@ -49,7 +50,13 @@ def split(model_set: DataFrame) -> DataFrame:
 
 
 def encoded(split_set: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Standardized numerics (fitted on train) and drop-first dummies (train levels)."""
+    """Standardized numerics (fitted on train) and drop-first dummies (train levels).
+
+    The split table feeds several fits and aggregates, so it is checkpointed to the
+    shared folder first: every later action reads it instead of redoing the split.
+    """
+    ensure_checkpoint_dir(split_set.sparkSession)
+    split_set = split_set.checkpoint(eager=True)
     train = split_set.where(F.col("split") == "train")
     std = feat.standardize(split_set, NUMERIC, fit_on=train)
     enc, dummies = feat.one_hot(std, CATEGORICAL, fit_on=train)

@@ -63,13 +63,18 @@ def one_hot(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None,
     """
     source = df if fit_on is None else fit_on
     target = df if check is None else check
+    found = source.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
+    known_levels = {c: list(found[c]) for c in cols}
+    unseen = target.agg(
+        *[F.array_sort(F.collect_set(F.when(~F.col(c).isin(known_levels[c]), F.col(c)))).alias(c) for c in cols]
+    ).first()
+    for c in cols:
+        if unseen[c]:
+            raise UnseenLevel(f"{c}: level(s) {list(unseen[c])[:5]} not seen in training rows")
     names: list[str] = []
     out = df
     for c in cols:
-        known = levels(source, c)
-        unseen = target.where(F.col(c).isNotNull() & ~F.col(c).isin(known)).select(c).limit(5).collect()
-        if unseen:
-            raise UnseenLevel(f"{c}: level(s) {[r[0] for r in unseen]} not seen in training rows")
+        known = known_levels[c]
         for level in known[1:]:
             name = f"{c}_{level}"
             out = out.withColumn(name, (F.col(c) == level).cast("double"))

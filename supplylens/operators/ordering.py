@@ -65,8 +65,9 @@ def running_totals(
     slices: int | None = None,
 ) -> DataFrame:
     """Add ``_position`` and, per entry of ``values``, ``_cum_<name>``: the running total
-    in the global ``order``, including the row itself. ``order`` must be a total order
-    (end it with a unique key) so that positions are reproducible.
+    in the global ``order``, including the row itself, and ``_total_<name>``, the grand
+    total (from the slice sums, so the input is not read again). ``order`` must be a
+    total order (end it with a unique key) so that positions are reproducible.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,10 +107,12 @@ def running_totals(
     )
     # One row per slice: a handful of rows, so an unpartitioned window is harmless here.
     ahead = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = per_slice.select(
         "_slice",
         F.coalesce(F.sum("_slice_n").over(ahead), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_slice_{n}").over(ahead), F.lit(0.0)).alias(f"_off_{n}") for n in names],
+        *[F.sum(f"_slice_{n}").over(everything).alias(f"_total_{n}") for n in names],
     )
     result = local.join(F.broadcast(offsets), "_slice").withColumn(
         "_position", F.col("_local_position") + F.col("_off_n")

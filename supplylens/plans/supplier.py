@@ -120,7 +120,8 @@ FROM k JOIN lim2 USING (vendor) JOIN w ON k.vendor = w.worst_vendor
 
 _DELIVERIES_SQL = """
 dl AS (SELECT DISTINCT * FROM lead_times WHERE lead_time_days IS NOT NULL),
-lt AS (SELECT vendor, count(*) AS n_deliveries, avg(lead_time_days) AS mean_lt, stddev_samp(lead_time_days) AS sd
+lt AS (SELECT vendor, count(*) AS n_deliveries, avg(lead_time_days::DECIMAL(20,1))::DOUBLE AS mean_lt,
+         stddev_samp(lead_time_days) AS sd
        FROM dl GROUP BY vendor)
 """
 
