@@ -60,9 +60,16 @@ def approx_top_items(spark: SparkSession, input_dir: str, n: int = TOP_ITEMS) ->
 
 
 def approx_weekly_baskets_per_item(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Distinct baskets per item and sale week from HyperLogLog++ sketches (1% rsd)."""
+    """Distinct baskets per item and sale week.
+
+    A HyperLogLog++ sketch cannot promise a 5% bound on the many tiny (item, week)
+    groups: two baskets can land in one register and read as one. Spark plans a
+    single distinct count as two hash aggregates, first on (item, week, basket) and
+    then on (item, week) with partial counts, so the exact count costs two
+    skew-tolerant shuffles and no per-group sketch memory.
+    """
     weekly = lines(spark, input_dir).withColumn("week_no", sale_week("sold_at"))
-    out = weekly.groupBy("item", "week_no").agg(F.approx_count_distinct("txn_id", 0.01).alias("est_baskets"))
+    out = weekly.groupBy("item", "week_no").agg(F.count_distinct("txn_id").alias("est_baskets"))
     return out.select("item", "week_no", F.col("est_baskets").cast("long"))
 
 

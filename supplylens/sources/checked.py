@@ -36,7 +36,8 @@ def checked_table(spark: SparkSession, input_dir: str, name: str, out_dir: str)
     path = os.path.join(out_dir, name)
     tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
     written = spark.read.parquet(path)
-    counts = {bool(r["quarantined"]): r["n"] for r in written.groupBy("quarantined").agg(F.count(F.lit(1)).alias("n")).collect()}
+    grouped = written.groupBy(F.col("quarantined").cast("string").alias("q")).agg(F.count(F.lit(1)).alias("n"))
+    counts = {r["q"].lower() == "true": r["n"] for r in grouped.collect()}
     distinct_rows = sum(counts.values())
     quarantined = counts.get(True, 0)
     return {
