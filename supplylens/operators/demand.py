@@ -34,9 +34,10 @@ def current_loads(demand: DataFrame) -> DataFrame:
     """Latest load per (series_id, week_no); exact resends count once.
 
     ``max_by`` is an aggregate, so Spark combines partial maxima map-side rather
-    than sorting every load of a key.
+    than sorting every load of a key. Rows equal on (series_id, week_no, loaded_at)
+    are copies, so resends need no separate pass: any of them is the latest row.
     """
-    latest = demand.distinct().groupBy("series_id", "week_no").agg(
+    latest = demand.groupBy("series_id", "week_no").agg(
         F.max_by(
             F.struct("week_start", "demand_cartons", "promo_flag", "festival_flag", "loaded_at"), "loaded_at"
         ).alias("_row")
