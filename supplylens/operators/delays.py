@@ -19,7 +19,7 @@ CATEGORICAL = ("weather", "carrier")
 LABEL = "delayed"
 WATCHLIST = 15
 
-# Log-odds of delay used by the reference risk score, term by term in the order they
+# Log-odds of delay of the fixed-coefficient risk score, term by term in the order they
 # are added: intercept, then (column, level or None for a numeric, weight).
 PLANTED_INTERCEPT = -4.4
 PLANTED_TERMS = (

@@ -73,7 +73,7 @@ def approx_weekly_baskets_per_item(spark: SparkSession, input_dir: str) -> DataF
     return out.select("item", "week_no", F.col("est_baskets").cast("long"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _PAIRS_SQL = """
 WITH ln AS (SELECT DISTINCT * FROM basket_lines),
 p AS (SELECT DISTINCT txn_id, upper(trim(item)) AS item FROM ln WHERE item IS NOT NULL),

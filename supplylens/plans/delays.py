@@ -145,7 +145,7 @@ def delay_risk_scoring(spark: SparkSession, input_dir: str, model_dir: str | Non
     return top.select("shipment_id", "booked_at", "distance_km", "weather", "carrier", "delay_risk")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _MODEL_SET_SQL = """
 WITH s AS (SELECT DISTINCT * FROM shipments),
 m AS (SELECT * REPLACE (CASE lower(trim(weather)) WHEN 'clear' THEN 'Clear' WHEN 'rain' THEN 'Rain'

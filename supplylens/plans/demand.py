@@ -126,7 +126,7 @@ def gbt_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     return models.importance_table(spark, model, dm.FEATURES)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _DENSE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM demand_weeks),
 cur AS (SELECT series_id, week_no, demand_cartons, promo_flag FROM d

@@ -49,7 +49,7 @@ def cluster_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
     return df.withColumn("is_best", F.col("k") == best_k).orderBy("k")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _PROFILE_SQL = """
 WITH p AS (SELECT DISTINCT * FROM sku_profile WHERE demand_cv IS NOT NULL),
 c AS (SELECT *, CASE WHEN weekly_picks < 30 THEN 0 WHEN weekly_picks < 100 THEN 1 ELSE 2 END::INT AS cluster FROM p),

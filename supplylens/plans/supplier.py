@@ -69,7 +69,7 @@ def approx_lead_time_quantiles(spark: SparkSession, input_dir: str) -> DataFrame
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _KEPT_SQL = """
 WITH k AS (SELECT DISTINCT * FROM inspections WHERE defects IS NOT NULL AND sample_size <> 0),
 lim AS (
