@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.keys import split_hash
-from supplylens.operators.ordering import hash_rank
 
 TEST_SHARE = 0.25
 SEED = 7
@@ -19,17 +19,53 @@ class UnseenLevel(ValueError):
 
 
 def hashed_split(df: DataFrame, key: str, strata: Sequence[str] = (), test_share: float = TEST_SHARE,
-                 seed: int = SEED) -> DataFrame:
+                 seed: int = SEED, bucket_bits: int = 12) -> DataFrame:
     """Add ``split``: within each stratum, rows ordered by the seeded hash of the key (then
     the key) are 'test' for the first ceil(test_share * n), 'train' after.
 
     Unlike ``randomSplit`` or ``sampleBy`` the result is exact in size and does not
-    depend on partitioning or retries.
+    depend on partitioning or retries. The top ``bucket_bits`` of the hash cut the
+    order into buckets; per-bucket counts (at most 2^bucket_bits rows per stratum)
+    locate the bucket holding the cut, rows in earlier buckets are test and rows in
+    later ones train, and only the rows of that one bucket are ranked. The full table
+    therefore needs no shuffle for the split itself.
     """
-    hashed = df.withColumn("_h", split_hash(key, seed))
-    ranked = hash_rank(hashed, "_h", key, strata)
-    test = F.col("_rank") <= F.ceil(F.lit(test_share) * F.col("_group_n"))
-    return ranked.withColumn("split", F.when(test, "test").otherwise("train")).drop("_h", "_rank", "_group_n")
+    hashed = df.withColumn("_h", split_hash(key, seed)).withColumn("_b", F.shiftright(F.col("_h"), 32 - bucket_bits))
+    counts = hashed.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("n")).collect()
+    groups: dict[tuple, list[tuple[int, int]]] = {}
+    for r in counts:
+        groups.setdefault(tuple(r[c] for c in strata), []).append((r["_b"], r["n"]))
+    cuts = {}
+    for g, buckets in groups.items():
+        buckets.sort()
+        k = math.ceil(test_share * sum(n for _, n in buckets))
+        before = 0
+        cut_bucket, need = buckets[-1][0] + 1, 0
+        for b, n in buckets:
+            if before + n >= k:
+                cut_bucket, need = b, k - before
+                break
+            before += n
+        cuts[g] = (cut_bucket, need)
+
+    def per_group(index: int):
+        expr = F.lit(-1)
+        for g, values in cuts.items():
+            cond = F.lit(True)
+            for c, v in zip(strata, g):
+                cond = cond & (F.col(c) == F.lit(v))
+            expr = F.when(cond, F.lit(values[index])).otherwise(expr)
+        return expr
+
+    tagged = hashed.withColumn("_cut", per_group(0)).withColumn("_need", per_group(1))
+    clear = tagged.where(F.col("_b") != F.col("_cut")).withColumn(
+        "split", F.when(F.col("_b") < F.col("_cut"), "test").otherwise("train")
+    )
+    edge = tagged.where(F.col("_b") == F.col("_cut"))
+    ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy(*strata).orderBy("_h", key))).withColumn(
+        "split", F.when(F.col("_r") <= F.col("_need"), "test").otherwise("train")
+    ).drop("_r")
+    return clear.unionByName(ranked).drop("_h", "_b", "_cut", "_need")
 
 
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None, prefix: str = "z_") -> DataFrame:

@@ -1,19 +1,19 @@
 """Positions and running totals over a global order, without a single-task window.
 
-``Window.orderBy`` with no partition moves every row into one task. The two
+``Window.orderBy`` with no partition moves every row into one task. The
 operators here keep the work spread out:
 
-* ``hash_rank`` ranks rows whose order starts with a uniform 32-bit hash. The top
-  bits of the hash form order-preserving buckets, per-bucket counts give each
-  bucket's offset, and a window ranks rows inside their own bucket only. Because
-  the hash of distinct keys is uniform, no bucket is hot. Pure expressions, no
-  Python.
 * ``running_totals`` handles any order (for example value descending with ties by
   id, where one value may be shared by a third of the rows). Spark's range
   partitioner splits the rows into contiguous slices on the full sort key, so a
   hot value is cut across several slices; each task sums its own slice, the
   table is checkpointed so every later use sees the same slices, and the slice
   totals (one row per slice) are prefix-summed and broadcast back.
+* ``consecutive_square_diffs`` sums squared differences of neighbouring rows in key
+  order from one summary row per range slice.
+
+Seeded train/test splits need only the position of one cut in hash order; see
+``features.hashed_split``.
 """
 
 from __future__ import annotations
@@ -27,37 +27,6 @@ from pyspark.sql import types as T
 from supplylens.sources.sinks import ensure_checkpoint_dir
 
 
-def hash_rank(
-    df: DataFrame,
-    hash_col: str,
-    key_col: str,
-    group_cols: Sequence[str] = (),
-    bucket_bits: int = 12,
-) -> DataFrame:
-    """Add ``_rank`` (1-based, by hash then key, within each group) and ``_group_n``.
-
-    ``hash_col`` must hold unsigned 32-bit values. Groups should be few (classes of
-    a label); the offsets table has one row per group and bucket.
-    """
-    bucket = F.shiftright(F.col(hash_col), 32 - bucket_bits)
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_cols)
-    offsets = counts.select(
-        *group_cols,
-        "_bucket",
-        F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(whole).alias("_group_n"),
-    )
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(hash_col), F.col(key_col))
-    return (
-        tagged.join(F.broadcast(offsets), [*group_cols, "_bucket"])
-        .withColumn("_rank", F.row_number().over(inside) + F.col("_offset"))
-        .drop("_bucket", "_offset")
-    )
-
-
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
