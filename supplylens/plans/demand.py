@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from supplylens.functions.numeric import round_half_even
 from supplylens.operators import demand as dm
 from supplylens.operators import holt_winters as hw
 from supplylens.operators import models
+from supplylens.sources.sinks import run_output_dir
 from supplylens.sources.tables import read_input
+from supplylens.streaming.state import SnapshotTable
 
 HORIZON = 12
 BAND_Z = 1.96
@@ -25,9 +29,29 @@ def dense_demand_series(spark: SparkSession, input_dir: str) -> DataFrame:
     return dm.dense_series(loads(spark, input_dir))
 
 
-def demand_history_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The current demand table after merging every load, latest load per key winning."""
-    return dm.merge_loads(None, loads(spark, input_dir))
+def upsert_loads(spark: SparkSession, table_dir: str, new_loads: DataFrame) -> DataFrame:
+    """Upsert ``new_loads`` into the keyed current-demand table stored at ``table_dir``.
+
+    Each upsert writes a new snapshot merged from the newest one; a merge keeps the
+    latest load per (series_id, week_no), so re-applying loads leaves the table as it was.
+    """
+    table = SnapshotTable(spark, table_dir)
+    last = table.latest_version()
+    version = 0 if last is None else last + 1
+    table.write(dm.merge_loads(table.read(), new_loads), version)
+    return table.read()
+
+
+def demand_history_upsert(spark: SparkSession, input_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The current demand table after upserting every load, latest load per key winning.
+
+    The loads are upserted into a stored table and then upserted once more, as a
+    re-run of the same load would be; the second pass leaves the table unchanged.
+    """
+    target = os.path.join(run_output_dir(spark, "demand-history", table_dir), "current")
+    all_loads = loads(spark, input_dir)
+    upsert_loads(spark, target, all_loads)
+    return upsert_loads(spark, target, all_loads)
 
 
 def demand_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
