@@ -54,6 +54,11 @@ def worst_vendor_p_chart(spark: SparkSession, input_dir: str) -> DataFrame:
     return sup.worst_vendor_p_chart(inspections(spark, input_dir))
 
 
+def vendor_defect_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Vendors whose weekly defect proportion trends upward (drift worse over time)."""
+    return sup.vendor_defect_trend(inspections(spark, input_dir))
+
+
 def approx_lead_time_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Median and 90th percentile lead time per vendor from mergeable quantile sketches.
 

@@ -159,3 +159,26 @@ def test_checked_inputs_rejects_wrong_type(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "lanes.parquet"))
     with pytest.raises(SchemaMismatch):
         read_input(spark, str(tmp_path), "lanes")
+
+
+def test_vendor_defect_trend_matches_polyfit(spark):
+    d = data_dir()
+    got = supplier.vendor_defect_trend(spark, d).toPandas().set_index("vendor")
+    kept = duck(d, "SELECT DISTINCT * FROM inspections WHERE defects IS NOT NULL AND sample_size <> 0")
+    checked = 0
+    for vendor, grp in kept.groupby("vendor"):
+        x = grp.week_no.to_numpy(float)
+        y = (grp.defects / grp.sample_size).to_numpy(float)
+        row = got.loc[vendor]
+        if len(x) < 3 or np.ptp(x) == 0:
+            assert row.slope_per_week is None or np.isnan(row.slope_per_week)
+            continue
+        slope, intercept = np.polyfit(x, y, 1)
+        assert row.slope_per_week == pytest.approx(slope, rel=1e-6, abs=1e-12)
+        resid = y - (slope * x + intercept)
+        se = np.sqrt(resid @ resid / (len(x) - 2) / np.sum((x - x.mean()) ** 2))
+        if se > 0:
+            assert row.t_stat == pytest.approx(np.round(slope / se, 2), abs=0.011)
+        checked += 1
+    assert checked > 0
+    assert set(got.drifting.dropna()) <= {"Yes", "No"}
