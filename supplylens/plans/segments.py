@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supplylens.operators import segments as sg
 from supplylens.operators.cleaning import profile_rows
+from supplylens.sources.sinks import ensure_checkpoint_dir
 from supplylens.sources.tables import read_input
 
 
@@ -36,15 +37,22 @@ def cluster_silhouette(spark: SparkSession, input_dir: str) -> DataFrame:
     return sg.silhouette(banded(spark, input_dir))
 
 
+def stored_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Standardized profiles checkpointed to the shared folder: every k-means start and
+    silhouette pass reads them instead of redoing the cleaning and scaling."""
+    ensure_checkpoint_dir(spark)
+    return profiles(spark, input_dir).checkpoint(eager=True)
+
+
 def kmeans_segments(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """k-means (best of 10 starts) on standardized profiles, with cluster per SKU."""
-    pts = profiles(spark, input_dir)
+    pts = stored_profiles(spark, input_dir)
     model, _ = sg.kmeans_best_of(pts, k)
     return sg.assign(model, pts).select("sku_id", "cluster", *sg.FEATURES)
 
 
 def cluster_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
-    rows, best_k, _ = sg.cluster_sweep(profiles(spark, input_dir))
+    rows, best_k, _ = sg.cluster_sweep(stored_profiles(spark, input_dir))
     df = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
     return df.withColumn("is_best", F.col("k") == best_k).orderBy("k")
 
