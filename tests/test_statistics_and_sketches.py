@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from supplylens.functions.distributions import t_quantile
 from supplylens.operators import inventory as inv
 from supplylens.operators import supplier as sup
-from supplylens.plans import basket, supplier
+from supplylens.plans import basket, inventory, supplier
 from supplylens.sources import checked
 from tests.conftest import data_dir
 from tests.oracle import assert_matches, duck
@@ -182,3 +182,22 @@ def test_vendor_defect_trend_matches_polyfit(spark):
         checked += 1
     assert checked > 0
     assert set(got.drifting.dropna()) <= {"Yes", "No"}
+
+
+def test_service_level_expected_matches_normal_cdf(spark):
+    from statistics import NormalDist
+
+    d = data_dir()
+    got = inventory.service_level_check(spark, d).toPandas().set_index("sku_id")
+    skus = duck(d, "SELECT DISTINCT * FROM sku_master").set_index("sku_id")
+    checked = 0
+    for sku, row in got.iterrows():
+        s = skus.loc[sku]
+        sigma = s.daily_demand_std * np.sqrt(s.lead_time_days)
+        if sigma == 0:
+            assert row.expected is None or np.isnan(row.expected)
+            continue
+        mean = s.annual_demand_units / 360.0 * s.lead_time_days
+        assert row.expected == pytest.approx(NormalDist().cdf((row.reorder_point - mean) / sigma), abs=1e-12)
+        checked += 1
+    assert checked > 0
