@@ -201,3 +201,18 @@ def test_service_level_expected_matches_normal_cdf(spark):
         assert row.expected == pytest.approx(NormalDist().cdf((row.reorder_point - mean) / sigma), abs=1e-12)
         checked += 1
     assert checked > 0
+
+
+def test_service_level_top_sku_scope(spark):
+    from supplylens.operators.cleaning import cycle_rows, sku_rows
+    from supplylens.sources.tables import read_input
+
+    d = data_dir()
+    policy = inv.replenishment_plan(sku_rows(read_input(spark, d, "sku_master")), keep_policy_columns=True)
+    cycles = cycle_rows(read_input(spark, d, "lead_cycles"))
+    full = inv.service_level_check(policy, cycles).toPandas().set_index("sku_id")
+    top = inv.service_level_check(policy, cycles, top_n=1).toPandas()
+    best = policy.orderBy(F.col("annual_value_inr").desc(), F.col("sku_id")).first().sku_id
+    assert len(top) <= 1
+    if len(top):
+        assert top.sku_id[0] == best and top.achieved[0] == full.loc[best, "achieved"]
