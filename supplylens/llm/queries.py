@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import contamination, hilbert, jaccard, language, lines, packing, toxicity
+from supplylens.llm import contamination, hilbert, jaccard, language, likelihood, lines, packing, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,19 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line has."""
     return lines.remove_repeated_lines(table(spark, sf_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document; those labelled good are the trusted text."""
+    trusted = table(spark, sf_dir, "labels").where("quality = 1")
+    return likelihood.score_quality(table(spark, sf_dir, "documents"), trusted).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "ratio",
+    )
