@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import contamination, hilbert, jaccard, language, likelihood, lines, packing, toxicity
+from supplylens.llm import (
+    contamination,
+    hilbert,
+    jaccard,
+    language,
+    likelihood,
+    lines,
+    packing,
+    surrogates,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -95,3 +105,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         "ratio",
     )
+
+
+def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced, under the key set for the session."""
+    key = spark.conf.get("supplylens.surrogates.key", "no key set")
+    return surrogates.replace_personal_data(table(spark, sf_dir, "documents"), key).select("doc_id", "text", "replaced")
