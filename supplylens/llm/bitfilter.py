@@ -7,6 +7,7 @@ only let more rows through to the join that follows; no row that joins is ever l
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,13 @@ def contains(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = 6 + int(len(found)).bit_length() - 1
     place = hashes >> np.uint64(64 - bits)
     return (found[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+
+
+def maybe_in(found: np.ndarray, key: Column) -> Column:
+    """False where ``key``, a 64-bit hash without nulls, is surely not in the set."""
+
+    @F.pandas_udf("boolean")
+    def known(keys: pd.Series) -> pd.Series:
+        return pd.Series(contains(found, keys.to_numpy(np.int64).view(np.uint64)))
+
+    return known(key)

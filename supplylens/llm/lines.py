@@ -37,26 +37,33 @@ class Lines:
     def whole(self) -> np.ndarray:
         return mix(self.run(self.starts, self.ends))
 
-    def ends_alike(self) -> list[np.ndarray]:
-        """Hashes of the first and last words. Lines one word apart share one of them.
+    def ends_alike(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of the (first, last) half of the words, for each length that the other line may have.
 
-        The number of words is a power of two that fits twice in the line; a line that is one
-        word longer than some with a smaller number also has the hashes for that number.
+        Lines one word apart share one of them: the half without the difference.
         """
         sizes = self.ends - self.starts
         keys = []
         for half in (sizes // 2, (sizes - 1) // 2):
-            taken = 1 << (np.frexp(half)[1] - 1)
-            tag = taken.astype(np.uint64) * np.uint64(2)
-            keys += [mix(self.run(self.starts, self.starts + taken) + tag), mix(self.run(self.ends - taken, self.ends) + tag + np.uint64(1))]
+            tag = half.astype(np.uint64) * np.uint64(2)
+            first = self.run(self.starts, self.starts + half) + tag
+            last = self.run(self.ends - half, self.ends) + tag + np.uint64(1)
+            keys.append((mix(first), mix(last)))
         return keys
 
-    def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(line, place, hash without the word there) of the chosen lines; place -1 is the whole line."""
+    def variants(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(line, place, hash without the word there); place -1 is the whole line.
+
+        ``first`` and ``last`` tell which lines share that half of their words with another
+        line. A line that shares only one half can differ only in the rest.
+        """
+        chosen = np.flatnonzero(first | last)
         starts, ends = self.starts[chosen], self.ends[chosen]
-        sizes = ends - starts
+        shared = (ends - starts - 1) // 2
+        begin = np.where(last[chosen], 0, shared)
+        sizes = np.where(first[chosen], ends - starts, ends - starts - shared) - begin
         line = np.repeat(chosen, sizes)
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - begin, sizes)
         start, end = np.repeat(starts, sizes), np.repeat(ends, sizes)
         cut = start + place
         left = (self.sums[cut] - self.sums[start]) * self.inverses[start] + (self.sums[end] - self.sums[cut + 1]) * self.inverses[start + 1]
@@ -98,21 +105,22 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     Lines are separated by newlines and compared by their words in lower case. Lines with fewer
     than ``min_words`` words stay: one word would be too large a part of them. Earlier means a
-    lower ``doc_id``, then a lower line number; a null id comes first. Repeated rows count as
-    one and keep the same lines. Null and empty texts stay as they are.
+    lower ``doc_id``, an integer, then a lower line number; a null id comes first. Rows with the
+    same id count as one document, so repeated rows keep the same lines. Null and empty texts stay as they are.
 
     Returns all columns with the remaining ``text`` and ``removed_lines``, how many went.
 
-    Only lines that share their first or last words with another can be one word apart. A bit
-    set of fixed size over those words picks the lines whose variants are worth joining.
+    Only lines that share their first or last half with another can be one word apart. A bit
+    set of fixed size over those halves picks the lines whose variants are worth joining, and
+    another the documents that may lose a line, so that no other text is shuffled.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {id_type}, row_key long, line_no int"
-    order = F.struct("doc_id", "row_key", "line_no")
+    order = F.coalesce("doc_id", F.lit(-(2**63))).cast("decimal(38,0)") * (1 << 31) + F.col("line_no")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("row_key"))
 
     def whole_lines(lines: Lines):
-        first, last, shorter_first, shorter_last = lines.ends_alike()
+        (first, last), (shorter_first, shorter_last) = lines.ends_alike()
         same = first == shorter_first
         return np.arange(len(lines.rows)), {
             "line": pa.array(lines.whole().view(np.int64)),
@@ -136,10 +144,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     found = bitfilter.build(shared, F.col("words"), FILTER_BITS)
 
     def close_lines(lines: Lines):
-        close = np.zeros(len(lines.rows), dtype=bool)
-        for keys in lines.ends_alike():
-            close |= bitfilter.contains(found, keys)
-        line, missing, variant = lines.variants(np.flatnonzero(close))
+        (first, last), (shorter_first, shorter_last) = lines.ends_alike()
+        line, missing, variant = lines.variants(
+            bitfilter.contains(found, first) | bitfilter.contains(found, shorter_first),
+            bitfilter.contains(found, last) | bitfilter.contains(found, shorter_last),
+        )
         return line, {
             "line": pa.array(lines.whole()[line].view(np.int64)),
             "missing": pa.array(missing, pa.int32()),
@@ -167,19 +176,26 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     repeated = lines.groupBy("line").agg(F.min(order).alias("earliest"), F.count("*").alias("size")).where("size > 1")
     gone = repeated.select("line", "earliest").join(near.withColumn("near", F.lit(True)), "line", "full")
-    removed = (
+    removed = stored(
         lines.select("doc_id", "row_key", "line_no", "line")
         .join(gone, "line")
         .where(F.col("near") | (order > F.col("earliest")))
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("row_key").alias("_row_key"))
-        .agg(F.collect_set("line_no").alias("_gone"))
+        .agg(F.collect_set("line_no").alias("_gone")),
+        "removed-lines",
     )
+    losing = bitfilter.build(removed, F.col("_row_key"), FILTER_BITS)
+    marked = docs.drop("removed_lines").withColumn("_loses", bitfilter.maybe_in(losing, F.xxhash64("text")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     text = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
-    return (
-        docs.join(removed, docs["doc_id"].eqNullSafe(removed["_doc_id"]) & (F.xxhash64(docs["text"]) == removed["_row_key"]), "left")
+    changed = (
+        marked.where("_loses")
+        .withColumn("_text_key", F.xxhash64("text"))
+        .join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_key") == F.col("_row_key")), "left")
         .withColumn("_lines", F.split("text", "\n", -1))
         .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
         .withColumn("removed_lines", F.greatest(F.size("_gone"), F.lit(0)))
-        .drop("_doc_id", "_row_key", "_gone", "_lines")
     )
+    columns = [*docs.drop("removed_lines").columns, "removed_lines"]
+    same = marked.where("NOT _loses").withColumn("removed_lines", F.lit(0))
+    return changed.select(columns).union(same.select(columns))
