@@ -57,7 +57,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     Returns the longest overlap of each document and item: ``doc_id``, ``item_id``,
     ``first_word`` in the document, ``words`` and ``equal_words``. Repeated rows count once.
 
-    A bit set of fixed size, built from the benchmark's seeds, drops the seeds of the documents
+    Bit sets of fixed size, built from the benchmark's seeds, drop the seeds of the documents
     that can't match before the join, so only passages around possible hits are shuffled.
     """
     longest = max(map(len, masks))
@@ -67,21 +67,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     def item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [w.view(np.int64) for w in word_hashes(batch["text"])]
-            items = pd.DataFrame({"item_id": batch["item_id"], "item": words})
+            items = pd.DataFrame({"item_id": batch["item_id"], "item": pd.Series(words, index=batch.index, dtype=object)})
             yield items[items["item"].map(len) >= longest]
 
     def item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item_id, words in zip(batch["item_id"], batch["item"], strict=True):
                 hashes, places = seed_hashes(np.asarray(words).view(np.uint64), masks)
-                yield pd.DataFrame({"item_id": item_id, "seed": hashes.view(np.int64), "item_place": places})
+                yield pd.DataFrame(
+                    {"item_id": item_id, "seed": hashes.view(np.int64), "again": mix(hashes).view(np.int64), "item_place": places}
+                )
 
     items = stored(
         benchmark.select("item_id", "text").mapInPandas(item_words, f"item_id {item_type}, item array<long>").dropDuplicates(["item_id"]),
         "benchmark-words",
     )
-    seeds = stored(items.mapInPandas(item_seeds, f"item_id {item_type}, seed long, item_place long"), "benchmark-seeds")
-    found = bitfilter.build(seeds, F.col("seed"), FILTER_BITS)
+    seeds = stored(items.mapInPandas(item_seeds, f"item_id {item_type}, seed long, again long, item_place long"), "benchmark-seeds")
+    # Two bits for each seed let far fewer others through than one.
+    found, found_again = (bitfilter.build(seeds, F.col(c), FILTER_BITS) for c in ("seed", "again"))
     reach = items.agg(F.max(F.size("item"))).first()[0] or 0
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,6 +94,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
             for doc_id, words in zip(batch["doc_id"], word_hashes(batch["text"]), strict=True):
                 hashes, places = seed_hashes(words, masks)
                 hit = np.flatnonzero(bitfilter.contains(found, hashes))
+                hit = hit[bitfilter.contains(found_again, mix(hashes[hit]))]
                 if not len(hit):
                     continue
                 hit = hit[np.argsort(places[hit], kind="stable")]
