@@ -1,16 +1,18 @@
 """Near-duplicate documents by a chosen-path join on shared five-word shingles.
 
 In each run, every document follows the few of its shingles that a random function picks, and
-meets in a bucket those that share one. Large buckets are split again by further shingles,
-unless their members are so alike that they stay together; the rest are compared in full.
+meets in a bucket those that share one. Every bucket is split by further shingles, large ones
+twice, unless their members are so alike that they stay together; what is left is compared.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from supplylens.llm.components import connected_components
 from supplylens.llm.storage import stored
 from supplylens.llm.wordhash import BASE, mix, prefix_sums, run_hashes, word_hashes
 
-#: Expected shingles that a document follows in one run.
-PICKS = 1.25
-LEVELS = 3
+#: Expected shingles that a document follows in one run, by level.
+PICKS = (1.25, 3, 3)
+LEVELS = len(PICKS)
 SMALL_BUCKET = 64
 BLOCK = 512
 FILTER_BITS = 23
@@ -35,7 +37,7 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
 def picked(shingles: np.ndarray, run: int, level: int) -> np.ndarray:
     """The shingles that a document follows in a run at a level; similar documents mostly pick alike."""
     draws = mix(shingles + np.uint64((run * LEVELS + level + 1) * 0x5851F42D4C957F2D % 2**64))
-    return shingles[draws < np.uint64(min(2**64 - 1, int(PICKS / len(shingles) * 2**64)))]
+    return shingles[draws < np.uint64(min(2**64 - 1, int(PICKS[level] / len(shingles) * 2**64)))]
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int = 5, runs: int = 10) -> DataFrame:
@@ -43,7 +45,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Texts are sets of their
     runs of ``length`` words. Two texts at the threshold miss each other in one run with a
-    probability of about 0.3, so in ten runs almost never; all that meet are compared exactly.
+    probability of about 0.4, so in ten runs almost never; all that meet are compared exactly.
 
     Returns for each row ``doc_id``, ``class_id``, the least id of its class, and ``links``,
     how many other texts of the class reach the similarity. Texts with the same words are one
@@ -53,20 +55,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
 
-    def paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    run_type = pa.struct([("start", pa.list_(pa.int64())), ("further", pa.list_(pa.list_(pa.int32())))])
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, words in zip(batch["doc_id"], word_hashes(batch["text"]), strict=True):
+            for words in word_hashes(text.as_py() for text in batch["text"]):
                 if not len(words):
-                    rows.append((doc_id, None, None, None))
+                    rows.append((None, None, None))
                     continue
-                whole = np.array([prefix_sums(words)[-1], prefix_sums(mix(words + BASE))[-1]]).view(np.int64)
+                whole = np.array([prefix_sums(words)[-1], prefix_sums(mix(words + BASE))[-1]]).view(np.int64).tolist()
                 shingles = shingle_set(words, length)
-                followed = [[picked(shingles, r, k).view(np.int64) for k in range(LEVELS)] for r in range(runs)]
-                rows.append((doc_id, int(whole[0]), int(whole[1]), followed))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_a", "text_b", "runs"]).astype({"text_a": "Int64", "text_b": "Int64"})
-
-    read = stored(docs.mapInPandas(paths, f"doc_id {id_type}, text_a long, text_b long, runs array<array<array<long>>>"), "paths")
+                followed = [
+                    {
+                        "start": picked(shingles, r, 0).view(np.int64).tolist(),
+                        "further": [picked(shingles, r, k).astype(np.int32).tolist() for k in range(1, LEVELS)],
+                    }
+                    for r in range(runs)
+                ]
+                rows.append((*whole, followed))
+            if rows:
+                text_a, text_b, followed = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(text_a, pa.int64()), pa.array(text_b, pa.int64()), pa.array(followed, pa.list_(run_type))],
+                    ["doc_id", "text_a", "text_b", "runs"],
+                )
+
+    read = stored(docs.mapInArrow(paths, f"doc_id {id_type}, text_a long, text_b long, runs array<struct<start: array<long>, further: array<array<int>>>>"), "paths")
     texts = stored(
         read.where("text_a IS NOT NULL").groupBy("text_a", "text_b").agg(F.min("doc_id").alias("node"), F.min("runs").alias("runs")),
         "texts",
@@ -77,14 +92,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[bitfilter.contains(wanted, batch["hashed"].to_numpy(np.int64).view(np.uint64))]
-            shingles = [shingle_set(w, length).view(np.int64) for w in word_hashes(batch["text"])]
-            yield pd.DataFrame({"node": batch["doc_id"], "shingles": shingles})
+            shingles = [np.unique(shingle_set(w, length).astype(np.int32)) for w in word_hashes(batch["text"])]
+            yield pd.DataFrame({"node": batch["doc_id"], "shingles": pd.Series(shingles, index=batch.index, dtype=object)})
 
     shingles = stored(
         docs.where("doc_id IS NOT NULL")
         .withColumn("hashed", F.xxhash64("doc_id"))
-        .mapInPandas(sets, f"node {id_type}, shingles array<long>")
-        .dropDuplicates(["node"]),
+        .mapInPandas(sets, f"node {id_type}, shingles array<int>"),
         "shingles",
     )
     links = _compare(buckets, shingles, _forest(similarity), f"a {id_type}, b {id_type}")
@@ -100,34 +114,39 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
 
 
 def _leaves(texts: DataFrame) -> DataFrame:
-    """(``bucket``, ``node``, ``size``) of the buckets to compare, splitting the large ones."""
+    """(``bucket``, ``node``, ``size``) of the buckets to compare."""
     rows = (
         texts.where("node IS NOT NULL")
-        .select("node", F.posexplode("runs").alias("run", "levels"))
-        .select("node", F.explode(F.col("levels")[0]).alias("shingle"), "run", F.slice("levels", 2, LEVELS).alias("levels"))
-        .select("node", F.xxhash64("run", "shingle").alias("bucket"), "levels")
+        .select("node", F.posexplode("runs").alias("run", "path"))
+        .select("node", "run", F.explode("path.start").alias("shingle"), F.col("path.further").alias("further"))
+        .select("node", F.xxhash64("run", "shingle").alias("bucket"), "further")
     )
     leaves = []
     for level in range(LEVELS):
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        rows = rows.join(sizes, "bucket")
+        rows = stored(rows.join(sizes, "bucket"), "buckets")
         if level == LEVELS - 1:
             leaves.append(rows.select("bucket", "node", "size"))
             break
-        rows = stored(rows, "buckets")
-        leaves.append(rows.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "size"))
-        large = rows.where(F.col("size") > SMALL_BUCKET)
-        parts = large.select(
-            "node", "size", F.col("bucket").alias("whole"), F.explode(F.col("levels")[0]).alias("shingle"), F.slice("levels", 2, LEVELS).alias("levels")
-        ).withColumn("bucket", F.xxhash64("whole", "shingle"))
-        # Where one part keeps over half of the members, they are alike; splitting would only lose links.
-        alike = parts.groupBy("whole", "size", "bucket").count().where("count * 2 > size").select(F.col("whole").alias("bucket")).distinct()
-        leaves.append(large.join(alike, "bucket", "left_semi").select("bucket", "node", "size"))
-        rows = parts.join(alike.withColumnRenamed("bucket", "whole"), "whole", "left_anti").select("node", "bucket", "levels")
-    found = leaves[0]
-    for more in leaves[1:]:
-        found = found.union(more)
-    return found
+        if level:
+            leaves.append(rows.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "size"))
+            rows = rows.where(F.col("size") > SMALL_BUCKET)
+        # Where over half of a large bucket have the same least shingle among those that they would
+        # follow next, its members are alike; splitting would only lose links.
+        alike = (
+            rows.where(F.col("size") > SMALL_BUCKET)
+            .groupBy("bucket", "size", F.array_min(F.col("further")[level]).alias("least"))
+            .count()
+            .where("least IS NOT NULL AND count * 2 > size")
+            .select("bucket")
+        )
+        leaves.append(rows.join(alike, "bucket", "left_semi").select("bucket", "node", "size"))
+        rows = (
+            rows.join(alike, "bucket", "left_anti")
+            .select("node", "bucket", F.explode(F.col("further")[level]).alias("shingle"), "further")
+            .select("node", F.xxhash64("bucket", "shingle").alias("bucket"), "further")
+        )
+    return functools.reduce(DataFrame.union, leaves)
 
 
 def _distinct_buckets(leaves: DataFrame) -> DataFrame:
@@ -177,6 +196,7 @@ def _forest(similarity: float):
     """Links that connect whatever is similar in a bucket, fewer than it has members."""
 
     def forest(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("node")
         nodes, tree, links = group["node"].to_numpy(), np.arange(len(group)), []
         for i, near in similar_rows(group, similarity):
             trees, first = np.unique(tree[near], return_index=True)
@@ -193,6 +213,7 @@ def _degrees(similarity: float):
     """How many similar rows each row of a bucket has."""
 
     def degrees(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("node")
         counts = np.zeros(len(group), dtype=np.int64)
         for i, near in similar_rows(group, similarity):
             counts[i] += len(near)
