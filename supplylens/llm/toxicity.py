@@ -65,7 +65,7 @@ def fit_toxicity(
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(w >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for w in word_hashes(batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "found": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "found": pd.Series(found, index=batch.index, dtype=object)})
 
     rows = (
         docs.select("doc_id", "text")
@@ -78,9 +78,9 @@ def fit_toxicity(
         return FactorizationMachine(np.empty(0, np.int64), 0.0, np.empty(0), np.empty((0, factors)))
     toxic = rows["toxic"].to_numpy(np.float64)
     sizes = rows["found"].map(len).to_numpy()
-    places = np.concatenate(rows["found"].to_numpy()).astype(np.int64)
+    places = np.concatenate(rows.pop("found").to_numpy())
     buckets = _telling_buckets(places, np.repeat(toxic, sizes), toxic.mean(), terms)
-    present = np.zeros((len(rows), len(buckets)), dtype=np.float32)
+    present = np.zeros((len(rows), len(buckets)), dtype=np.uint8)
     at = np.searchsorted(buckets, places)
     at[at == len(buckets)] = 0
     hit = buckets[at] == places if len(buckets) else np.zeros(len(places), bool)
