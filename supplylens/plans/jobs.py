@@ -69,14 +69,15 @@ def supplier_quality_run(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def basket_rules_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Item sets, supports, pair rules (all of them, and their count) and the top rules."""
+    """Item sets, supports, pair rules, how many have enough lift to be listed, and the top rules."""
     out = run_output_dir(spark, "basket", output_dir)
     pairs = _stored(spark, bk.basket_items(basket_line_rows(read_input(spark, input_dir, "basket_lines"))), out, "basket_items")
     write_table(bk.basket_item_sets(pairs), os.path.join(out, "item_sets"))
     write_table(bk.item_support(pairs), os.path.join(out, "item_support"))
     write_table(bk.pair_support(pairs), os.path.join(out, "pair_support"))
     rules = _stored(spark, bk.association_rules(pairs), out, "rules")
-    write_table(rules.agg(F.count(F.lit(1)).alias("rules")), os.path.join(out, "rule_count"))
+    lifted = rules.agg(F.count_if(F.col("lift") > bk.MIN_LIFT).alias("rules"))
+    write_table(lifted, os.path.join(out, "rule_count"))
     return _stored(spark, bk.top_rules(rules), out, "top_rules")
 
 

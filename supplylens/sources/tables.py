@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from supplylens.sources.schemas import SCHEMAS
 
@@ -44,12 +44,21 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
         raise KeyError(f"unknown input table {name!r}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").schema(SCHEMAS[name])
+        return _load_csv(reader, name, path)
     raw = reader.load(path)
     check_schema(name, raw)
     return raw.select(*[f.name for f in SCHEMAS[name].fields])
 
 
+def _load_csv(reader: DataFrameReader, name: str, path: str) -> DataFrame:
+    """Columns are found by their names in the header, in any order, and cast to the declared types."""
+    raw = reader.option("header", "true").load(path)
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing column(s) {missing}")
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def read_input(spark: SparkSession, input_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Load table ``name`` from a folder holding one file or dataset per table."""
     return load_table(spark, name, table_path(input_dir, name, fmt), fmt)
