@@ -95,7 +95,7 @@ def _telling_buckets(places: np.ndarray, toxic: np.ndarray, mean: float, most: i
     error = np.sqrt(np.maximum(seen * mean * (1 - mean), 1e-9))
     distance = np.where(seen >= 5, np.abs(bad - seen * mean) / error, 0)
     best = np.argsort(-distance, kind="stable")[:most]
-    return np.sort(best[distance[best] > 2])
+    return np.sort(best[distance[best] > 5])
 
 
 def _descend(buckets, x, y, factors, epochs, seed, rate=0.05, decay=0.002) -> FactorizationMachine:
