@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from supplylens.functions.keys import split_hash
@@ -18,54 +20,54 @@ class UnseenLevel(ValueError):
     """A categorical value that the training rows never showed."""
 
 
+def _reach(groups: list[Row], by: str, need: int) -> tuple[Row, int]:
+    """The group in which counts ``n``, added up in the order of ``by``, reach ``need``, and how many it adds."""
+    groups = sorted(groups, key=lambda g: g[by])
+    for group in groups:
+        if need <= group["n"]:
+            break
+        need -= group["n"]
+    return group, need
+
+
 def hashed_split(df: DataFrame, key: str, strata: Sequence[str] = (), test_share: float = TEST_SHARE,
-                 seed: int = SEED, bucket_bits: int = 12) -> DataFrame:
+                 seed: int = SEED) -> DataFrame:
     """Add ``split``: within each stratum, rows ordered by the seeded hash of the key (then
     the key) are 'test' for the first ceil(test_share * n), 'train' after.
 
-    Unlike ``randomSplit`` or ``sampleBy`` the result is exact in size and does not
-    depend on partitioning or retries. The top ``bucket_bits`` of the hash cut the
-    order into buckets; per-bucket counts (at most 2^bucket_bits rows per stratum)
-    locate the bucket holding the cut, rows in earlier buckets are test and rows in
-    later ones train, and only the rows of that one bucket are ranked. The full table
-    therefore needs no shuffle for the split itself.
+    Unlike ``randomSplit`` or ``sampleBy`` the result is exact in size and does not depend on
+    partitioning or retries. Counts by the upper half of the hash, then by the lower half
+    within the part that holds the cut, give the cut as a literal hash and key for each
+    stratum. The split itself is a comparison with it, without a shuffle. Rows with the same
+    key stay together; a null key is 'train'.
     """
-    hashed = df.withColumn("_h", split_hash(key, seed)).withColumn("_b", F.shiftright(F.col("_h"), 32 - bucket_bits))
-    counts = hashed.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("n")).collect()
-    groups: dict[tuple, list[tuple[int, int]]] = {}
-    for r in counts:
-        groups.setdefault(tuple(r[c] for c in strata), []).append((r["_b"], r["n"]))
-    cuts = {}
-    for g, buckets in groups.items():
-        buckets.sort()
-        k = math.ceil(test_share * sum(n for _, n in buckets))
-        before = 0
-        cut_bucket, need = buckets[-1][0] + 1, 0
-        for b, n in buckets:
-            if before + n >= k:
-                cut_bucket, need = b, k - before
-                break
-            before += n
-        cuts[g] = (cut_bucket, need)
-
-    def per_group(index: int):
-        expr = F.lit(-1)
-        for g, values in cuts.items():
-            cond = F.lit(True)
-            for c, v in zip(strata, g):
-                cond = cond & (F.col(c) == F.lit(v))
-            expr = F.when(cond, F.lit(values[index])).otherwise(expr)
-        return expr
-
-    tagged = hashed.withColumn("_cut", per_group(0)).withColumn("_need", per_group(1))
-    clear = tagged.where(F.col("_b") != F.col("_cut")).withColumn(
-        "split", F.when(F.col("_b") < F.col("_cut"), "test").otherwise("train")
-    )
-    edge = tagged.where(F.col("_b") == F.col("_cut"))
-    ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy(*strata).orderBy("_h", key))).withColumn(
-        "split", F.when(F.col("_r") <= F.col("_need"), "test").otherwise("train")
-    ).drop("_r")
-    return clear.unionByName(ranked).drop("_h", "_b", "_cut", "_need")
+    h = split_hash(key, seed)
+    rows = df.select(key, *strata, h.alias("_h")).where("_h IS NOT NULL").withColumn("_high", F.shiftright("_h", 16))
+
+    def by_stratum(counts: DataFrame) -> dict[tuple, list[Row]]:
+        found: dict[tuple, list[Row]] = {}
+        for row in counts.collect():
+            found.setdefault(tuple(row[c] for c in strata), []).append(row)
+        return found
+
+    def within(stratum: tuple) -> Column:
+        return functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(strata, stratum)], F.lit(True))
+
+    parts = {
+        stratum: _reach(groups, "_high", math.ceil(test_share * sum(g["n"] for g in groups)))
+        for stratum, groups in by_stratum(rows.groupBy(*strata, "_high").agg(F.count(F.lit(1)).alias("n"))).items()
+    }
+    holds_cut = [within(stratum) & (F.col("_high") == part["_high"]) for stratum, (part, _) in parts.items()]
+    edge = rows.where(functools.reduce(operator.or_, holds_cut, F.lit(False)))
+    hashes = by_stratum(edge.groupBy(*strata, "_h").agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("last")))
+    test = F.lit(False)
+    for stratum, groups in hashes.items():
+        cut, need = _reach(groups, "_h", parts[stratum][1])
+        last = cut["last"]
+        if need < cut["n"]:
+            last = edge.where(within(stratum) & (F.col("_h") == cut["_h"])).orderBy(key).offset(need - 1).first()[key]
+        test = test | (within(stratum) & ((h < cut["_h"]) | ((h == cut["_h"]) & (F.col(key) <= last))))
+    return df.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None, prefix: str = "z_") -> DataFrame:
@@ -102,11 +104,11 @@ def one_hot(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None,
     found = source.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
     known_levels = {c: list(found[c]) for c in cols}
     unseen = target.agg(
-        *[F.array_sort(F.collect_set(F.when(~F.col(c).isin(known_levels[c]), F.col(c)))).alias(c) for c in cols]
+        *[F.min(F.when(~F.col(c).isin(known_levels[c]), F.col(c))).alias(c) for c in cols]
     ).first()
     for c in cols:
-        if unseen[c]:
-            raise UnseenLevel(f"{c}: level(s) {list(unseen[c])[:5]} not seen in training rows")
+        if unseen[c] is not None:
+            raise UnseenLevel(f"{c}: level {unseen[c]!r} not seen in training rows")
     names: list[str] = []
     out = df
     for c in cols:

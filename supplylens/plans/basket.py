@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from supplylens.functions.keys import sale_week
 from supplylens.operators import basket as bk
 from supplylens.operators.cleaning import basket_line_rows
+from supplylens.sources.sinks import ensure_checkpoint_dir
 from supplylens.sources.tables import read_input
 
 TOP_ITEMS = 20
@@ -21,16 +22,22 @@ def pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return bk.basket_items(lines(spark, input_dir))
 
 
+def stored_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Basket items checkpointed to the shared folder, for results that read them more than once."""
+    ensure_checkpoint_dir(spark)
+    return pairs(spark, input_dir).checkpoint(eager=True)
+
+
 def basket_item_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     return bk.basket_item_sets(pairs(spark, input_dir))
 
 
 def item_support(spark: SparkSession, input_dir: str) -> DataFrame:
-    return bk.item_support(pairs(spark, input_dir))
+    return bk.item_support(stored_pairs(spark, input_dir))
 
 
 def pair_support(spark: SparkSession, input_dir: str) -> DataFrame:
-    return bk.pair_support(pairs(spark, input_dir))
+    return bk.pair_support(stored_pairs(spark, input_dir))
 
 
 def association_rules(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,7 +49,7 @@ def top_rules(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, input_dir: str) -> DataFrame:
-    return bk.frequent_itemsets(pairs(spark, input_dir))
+    return bk.frequent_itemsets(stored_pairs(spark, input_dir))
 
 
 def approx_top_items(spark: SparkSession, input_dir: str, n: int = TOP_ITEMS) -> DataFrame:

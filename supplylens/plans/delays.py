@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.ml import PipelineModel
@@ -18,6 +19,7 @@ from supplylens.sources.sinks import run_output_dir
 from supplylens.sources.tables import read_input
 
 FOREST_TREES = 400
+NEW_DAYS = 28
 
 
 def model_set(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -124,15 +126,37 @@ def delay_forest_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     return models.importance_table(spark, model, cols)
 
 
+def roc_curves(scored: dict[str, DataFrame]) -> DataFrame:
+    """ROC points per model over its scored rows; scores count as equal if they agree to 9 places."""
+    curves = []
+    for model, rows in scored.items():
+        rows = rows.select("label", round_half_even(F.col("score"), 9).alias("score")).checkpoint(eager=True)
+        curves.append(clf.roc_curve(rows).select(F.lit(model).alias("model"), "*"))
+    return functools.reduce(DataFrame.unionByName, curves)
+
+
+def delay_model_roc_curves(spark: SparkSession, input_dir: str, trees: int = FOREST_TREES) -> DataFrame:
+    """ROC curves of the fitted logistic and forest models on test shipments."""
+    enc, z_cols, dummies = dl.encoded(split_set(spark, input_dir))
+    test = enc.where(F.col("split") == "test")
+    logit, logit_cols = dl.fit_logistic(enc, z_cols, dummies)
+    forest, forest_cols = dl.fit_forest(enc, dummies, trees=trees)
+    return roc_curves({"logistic": dl.score(logit, test, logit_cols), "random_forest": dl.score(forest, test, forest_cols)})
+
+
 def delay_risk_scoring(spark: SparkSession, input_dir: str, model_dir: str | None = None,
-                       n: int = dl.WATCHLIST) -> DataFrame:
-    """Score shipments the model has not seen with a saved and reloaded forest.
+                       n: int = dl.WATCHLIST, trees: int = FOREST_TREES, new_days: int = NEW_DAYS) -> DataFrame:
+    """The ``n`` highest delay risks among newly booked shipments.
 
-    The fitted forest is saved (with its feature assembly) to a model folder in the
-    shared directory and loaded back, as a scoring job would; the unseen test-split
-    shipments are scored and the ``n`` highest risks returned.
+    Shipments booked in the last ``new_days`` days up to the latest booking are new. The
+    forest learns from all earlier ones, is saved with its feature assembly to a model
+    folder in the shared directory and loaded back, as a scoring job would.
     """
-    enc, model, cols = forest_fit(spark, input_dir)
+    shipments = model_set(spark, input_dir)
+    latest = shipments.agg(F.max("booked_at")).scalar()
+    new = F.col("booked_at") > latest - F.make_dt_interval(F.lit(new_days))
+    enc, _, dummies = dl.encoded(shipments.withColumn("split", F.when(new, "test").otherwise("train")))
+    model, cols = dl.fit_forest(enc, dummies, trees=trees)
     path = os.path.join(run_output_dir(spark, "delay-model", model_dir), "forest")
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
     PipelineModel(stages=[assembler, model]).write().overwrite().save(path)

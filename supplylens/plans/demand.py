@@ -45,13 +45,10 @@ def upsert_loads(spark: SparkSession, table_dir: str, new_loads: DataFrame) -> D
 def demand_history_upsert(spark: SparkSession, input_dir: str, table_dir: str | None = None) -> DataFrame:
     """The current demand table after upserting every load, latest load per key winning.
 
-    The loads are upserted into a stored table and then upserted once more, as a
-    re-run of the same load would be; the second pass leaves the table unchanged.
+    Upserting the same loads into the same ``table_dir`` again leaves the table unchanged.
     """
     target = os.path.join(run_output_dir(spark, "demand-history", table_dir), "current")
-    all_loads = loads(spark, input_dir)
-    upsert_loads(spark, target, all_loads)
-    return upsert_loads(spark, target, all_loads)
+    return upsert_loads(spark, target, loads(spark, input_dir))
 
 
 def demand_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from supplylens.operators.cleaning import (
 from supplylens.plans import delays as delay_plans
 from supplylens.plans import demand as demand_plans
 from supplylens.plans import freight as freight_plans
+from supplylens.plans import inventory as inventory_plans
 from supplylens.sources.sinks import run_output_dir, write_table
 from supplylens.sources.tables import read_input
 
@@ -49,8 +50,7 @@ def inventory_policy_run(spark: SparkSession, input_dir: str, output_dir: str |
     cycles = cycle_rows(read_input(spark, input_dir, "lead_cycles"))
     write_table(inv.unplannable(skus), os.path.join(out, "quarantined_skus"))
     policy = _stored(spark, inv.replenishment_plan(skus, keep_policy_columns=True), out, "policy")
-    plan = _stored(spark, policy.select(*inv.PLAN_COLUMNS), out, "plan")
-    write_table(inv.abc_summary(plan), os.path.join(out, "abc_summary"))
+    plan = inventory_plans.store_plan(policy.select(*inv.PLAN_COLUMNS), out)
     write_table(inv.service_level_check(policy, cycles), os.path.join(out, "service_level_check"))
     write_table(inv.lead_time_demand_histogram(cycles, plan), os.path.join(out, "lead_time_demand_histogram"))
     return plan
@@ -119,6 +119,7 @@ def shipment_delay_run(spark: SparkSession, input_dir: str, output_dir: str | No
         clf.classification_metrics(forest_scored, "random_forest")
     )
     write_table(clf.confusion_matrix(forest_scored), os.path.join(out, "confusion_rf"))
+    write_table(delay_plans.roc_curves({"logistic": logit_scored, "random_forest": forest_scored}), os.path.join(out, "roc_curves"))
     coefs = delay_plans.coefficient_table(spark, logit, logit_cols)
     write_table(coefs, os.path.join(out, "coefficients"))
     write_table(delay_plans.odds_ratios(coefs), os.path.join(out, "odds_ratios"))

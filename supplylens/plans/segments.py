@@ -34,7 +34,7 @@ def segment_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sg.silhouette(banded(spark, input_dir))
+    return sg.silhouette(sg.pick_band_clusters(stored_profiles(spark, input_dir)))
 
 
 def stored_profiles(spark: SparkSession, input_dir: str) -> DataFrame:

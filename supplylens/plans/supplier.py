@@ -54,6 +54,10 @@ def worst_vendor_p_chart(spark: SparkSession, input_dir: str) -> DataFrame:
     return sup.worst_vendor_p_chart(inspections(spark, input_dir))
 
 
+def vendor_p_chart_series(spark: SparkSession, input_dir: str) -> DataFrame:
+    return sup.vendor_p_chart_series(inspections(spark, input_dir))
+
+
 def vendor_defect_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Vendors whose weekly defect proportion trends upward (drift worse over time)."""
     return sup.vendor_defect_trend(inspections(spark, input_dir))

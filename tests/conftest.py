@@ -21,6 +21,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="supplylens-ckpt-"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="supplylens-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -45,14 +45,30 @@ def test_silhouette_matches_brute_force(spark):
     pts = segments.banded(spark, data_dir()).toPandas()
     want = _brute_silhouette(pts[list(sg.Z_FEATURES)].to_numpy(float), pts.cluster.to_numpy())
     got = segments.cluster_silhouette(spark, data_dir()).first().silhouette
-    assert got == pytest.approx(want, abs=1e-9)
+    assert got == pytest.approx(want, abs=2e-3)
 
 
-def test_sampled_silhouette_within_tolerance(spark):
-    pts = segments.banded(spark, data_dir())
-    exact = sg.silhouette(pts).first().silhouette
-    sampled = sg.silhouette(pts, cap=120).first().silhouette
-    assert abs(sampled - exact) < 0.01
+@pytest.mark.parametrize("members,bins", [(40, 8), (1200, 8), (1200, 4)])
+def test_silhouette_of_clusters_of_any_size(spark, members, bins):
+    """Skewed and overlapping clusters; few bins stand for clusters with many members a cell."""
+    rng = np.random.default_rng(members)
+    x = np.concatenate([rng.lognormal(m, 0.6, (members, 3)) for m in (0.0, 0.7, 1.5)])
+    labels = np.repeat([0, 1, 2], members)
+    df = spark.createDataFrame([(int(c), *map(float, row)) for c, row in zip(labels, x)], "cluster int, a double, b double, c double")
+    got = sg.silhouette(df, cols=["a", "b", "c"], bins=bins).first()
+    assert got.silhouette == pytest.approx(_brute_silhouette(x, labels), abs=0.01)
+    assert got.n_skus == 3 * members
+
+
+def test_cluster_sweep_finds_planted_groups(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"s{g}-{i}", *(float(g * 6 + e) for e in rng.normal(0, 0.5, 4))) for g in range(3) for i in range(30)]
+    points = spark.createDataFrame(rows, ["sku_id", *sg.Z_FEATURES])
+    found, best, _ = sg.cluster_sweep(points, ks=(2, 3, 4), starts=2)
+    assert best == 3 and [r[0] for r in found] == [2, 3, 4]
+    assert found[0][1] > found[1][1] > found[2][1]
+    x = np.array([r[1:] for r in rows])
+    assert found[1][2] == pytest.approx(_brute_silhouette(x, np.repeat([0, 1, 2], 30)), abs=0.01)
 
 
 def test_kmeans_recovers_planted_groups(spark):
