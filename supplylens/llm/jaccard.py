@@ -34,10 +34,13 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(length, len(words)))) if len(words) else words
 
 
-def picked(shingles: np.ndarray, run: int, level: int) -> np.ndarray:
-    """The shingles that a document follows in a run at a level; similar documents mostly pick alike."""
-    draws = mix(shingles + np.uint64((run * LEVELS + level + 1) * 0x5851F42D4C957F2D % 2**64))
-    return shingles[draws < np.uint64(min(2**64 - 1, int(PICKS[level] / len(shingles) * 2**64)))]
+def picked(shingles: np.ndarray, factor: np.uint64, level: int) -> np.ndarray:
+    """The shingles that a document follows at a level; similar documents mostly pick alike.
+
+    Shingles are spread evenly over all 64-bit values, and so are their products with an odd
+    ``factor``, which orders them anew in each run.
+    """
+    return shingles[shingles * factor < np.uint64(min(2**64 - 1, int(PICKS[level] / len(shingles) * 2**64)))]
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int = 5, runs: int = 10) -> DataFrame:
@@ -55,6 +58,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
 
+    factors = (mix(np.arange(1, runs * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)).reshape(runs, LEVELS)
     run_type = pa.struct([("start", pa.list_(pa.int64())), ("further", pa.list_(pa.list_(pa.int32())))])
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +72,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, length: int
                 shingles = shingle_set(words, length)
                 followed = [
                     {
-                        "start": picked(shingles, r, 0).view(np.int64).tolist(),
-                        "further": [picked(shingles, r, k).astype(np.int32).tolist() for k in range(1, LEVELS)],
+                        "start": picked(shingles, own[0], 0).view(np.int64).tolist(),
+                        "further": [picked(shingles, own[k], k).astype(np.int32).tolist() for k in range(1, LEVELS)],
                     }
-                    for r in range(runs)
+                    for own in factors
                 ]
                 rows.append((*whole, followed))
             if rows:
