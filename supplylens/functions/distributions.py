@@ -6,14 +6,15 @@ calls run in the JVM next to the data; no Python worker is involved. Arguments a
 cast to double because ``reflect`` only accepts primitive types, and nulls are
 guarded because the Java methods take primitives.
 
-The small pure-Python functions at the end serve model-sized scalars (one t
-quantile per fitted model), never row data.
+The t quantile at the end is a plain number for a fitted model, never computed for rows.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,58 +71,26 @@ def f_upper_p(f: Column, d1: Column, d2: Column) -> Column:
     return _reg_beta(d2 / (d2 + d1 * f), d2 / F.lit(2.0), d1 / F.lit(2.0))
 
 
-# ---- scalar helpers for model-sized values ----
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _betacf(b, a, 1.0 - x) / b
-
-
-def t_cdf(t: float, dof: float) -> float:
-    tail = 0.5 * regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
-    return 1.0 - tail if t >= 0 else tail
-
-
 def t_quantile(p: float, dof: float) -> float:
-    """Student t quantile by bisection on the CDF (one value per fitted model)."""
-    lo, hi = -1e3, 1e3
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_cdf(mid, dof) < p:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
+    """Student t quantile by Newton steps from the normal one (one value per fitted model).
+
+    Above the median the distribution function is concave, so steps from below never overshoot.
+    Beyond ten million degrees of freedom the quantile stays the same in its first six places.
+    """
+    if p < 0.5:
+        return -t_quantile(1.0 - p, dof)
+    dof = min(dof, 1e7)
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+
+    def density(x):
+        return scale * np.exp(-(dof + 1) / 2 * np.log1p(x * x / dof))
+
+    t = NormalDist().inv_cdf(p)
+    for _ in range(100):
+        below = 0.5 + t / 2 * (weights * density(t / 2 * (nodes + 1))).sum()
+        step = (p - below) / density(t)
+        t += step
+        if step <= 1e-13 * t:
+            break
+    return float(t)

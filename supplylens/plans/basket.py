@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.keys import sale_week
 from supplylens.operators import basket as bk
 from supplylens.operators.cleaning import basket_line_rows
-from supplylens.sources.sinks import ensure_checkpoint_dir
+from supplylens.operators.companions import item_companions
+from supplylens.sources.sinks import ensure_checkpoint_dir, run_output_dir, write_table
 from supplylens.sources.tables import read_input
 
 TOP_ITEMS = 20
@@ -52,6 +55,12 @@ def frequent_itemsets(spark: SparkSession, input_dir: str) -> DataFrame:
     return bk.frequent_itemsets(stored_pairs(spark, input_dir))
 
 
+def item_companion_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every item the item to place next to it, as stored."""
+    out = run_output_dir(spark, "companions", output_dir)
+    return spark.read.parquet(write_table(item_companions(stored_pairs(spark, input_dir)), os.path.join(out, "companions")))
+
+
 def approx_top_items(spark: SparkSession, input_dir: str, n: int = TOP_ITEMS) -> DataFrame:
     """The ``n`` items on most lines.
 
@@ -122,6 +131,23 @@ SELECT (row_number() OVER (ORDER BY lift DESC, confidence DESC, rule))::INT AS r
 FROM rl WHERE lift > 1.05 ORDER BY lift DESC, confidence DESC, rule LIMIT 12
 """
 
+ITEM_COMPANIONS_SQL = _PAIRS_SQL + """,
+tog AS (SELECT a.item AS item, b.item AS companion, count(*)::DOUBLE AS ab
+        FROM p a JOIN p b ON a.txn_id = b.txn_id AND a.item <> b.item GROUP BY ALL),
+ct AS (SELECT tog.*, x.baskets::DOUBLE AS a, y.baskets::DOUBLE AS b, n
+       FROM tog JOIN sup x ON x.item = tog.item JOIN sup y ON y.item = tog.companion, nb),
+g AS (SELECT *, ab * n / (a * b) AS lift,
+        2 * (ab * ln(ab * n / (a * b))
+          + CASE WHEN a > ab THEN (a - ab) * ln((a - ab) * n / (a * (n - b))) ELSE 0 END
+          + CASE WHEN b > ab THEN (b - ab) * ln((b - ab) * n / ((n - a) * b)) ELSE 0 END
+          + CASE WHEN n - a - b + ab > 0 THEN (n - a - b + ab) * ln((n - a - b + ab) * n / ((n - a) * (n - b))) ELSE 0 END) AS g2
+      FROM ct),
+best AS (SELECT * FROM g WHERE round_even(lift * 1000, 0) / 1000 > 1.05
+         QUALIFY row_number() OVER (PARTITION BY item ORDER BY round(g2, 9) DESC, companion) = 1)
+SELECT sup.item, sup.baskets, companion, ab::BIGINT AS baskets_together, lift, g2
+FROM sup LEFT JOIN best ON best.item = sup.item
+"""
+
 WEEKLY_ITEM_SALES_SQL = """
 WITH ln AS (SELECT DISTINCT * FROM basket_lines),
 c AS (SELECT *, upper(trim(item)) AS it,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.numeric import round_half_even
 from supplylens.operators import demand as dm
+from supplylens.operators import demand_evidence
 from supplylens.operators import holt_winters as hw
 from supplylens.operators import models
 from supplylens.sources.sinks import run_output_dir
@@ -29,6 +30,16 @@ def dense_demand_series(spark: SparkSession, input_dir: str) -> DataFrame:
     return dm.dense_series(loads(spark, input_dir))
 
 
+def demand_series_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How complete and punctual each series is, to decide which ones to forecast."""
+    return demand_evidence.series_quality(loads(spark, input_dir))
+
+
+def demand_event_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What promotions and festival weeks add to each series."""
+    return demand_evidence.event_uplift(loads(spark, input_dir))
+
+
 def upsert_loads(spark: SparkSession, table_dir: str, new_loads: DataFrame) -> DataFrame:
     """Upsert ``new_loads`` into the keyed current-demand table stored at ``table_dir``.
 
@@ -172,6 +183,22 @@ SELECT series_id, week_no, week_start, demand_cartons, promo_flag, festival_flag
 FROM d QUALIFY row_number() OVER (PARTITION BY series_id, week_no ORDER BY loaded_at DESC) = 1
 """
 
+DEMAND_SERIES_QUALITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM demand_weeks),
+w AS (SELECT series_id, week_no, count(*) AS loads,
+        count(*) FILTER (WHERE epoch_us(loaded_at) >= epoch_us((week_start + INTERVAL 14 DAY)::TIMESTAMP)) AS late,
+        max_by({'cartons': demand_cartons}, loaded_at).cartons IS NULL AS empty
+      FROM d GROUP BY series_id, week_no),
+s AS (SELECT series_id, (157 - min(week_no))::BIGINT AS weeks, count(*) AS loaded_weeks,
+        count(*) FILTER (WHERE empty) AS null_weeks, count(*) FILTER (WHERE loads > 1) AS resent_weeks,
+        sum(loads)::BIGINT AS loads, sum(late)::BIGINT AS late_loads
+      FROM w GROUP BY series_id)
+SELECT series_id, weeks, weeks - loaded_weeks AS filled_weeks, null_weeks, resent_weeks, loads, late_loads,
+  (weeks - loaded_weeks) / weeks AS filled_share, resent_weeks / weeks AS resent_share,
+  late_loads / loads AS late_share, weeks >= 104 AS enough_weeks
+FROM s
+"""
+
 _FEATURES_SQL = _DENSE_SQL + """,
 feat AS (
   SELECT series_id, week_no, demand_cartons,
