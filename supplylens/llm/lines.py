@@ -2,11 +2,13 @@
 
 Each line stands for itself and for every way of leaving out one of its words. Two lines that
 differ by one inserted, deleted or replaced word then have such a variant in common, so equal
-variants are joined instead of comparing lines with each other.
+variants are joined instead of comparing lines with each other. Short lines, such as those of
+menus and footers, only count as repeated together with a neighbouring line.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +22,9 @@ from supplylens.llm.wordhash import INVERSES, hash_chunks, mix, prefix_sums
 
 FILTER_BITS = 23
 
+#: Columns with the hashes of a line's halves, for each length that the other line may have.
+ENDS = ["first", "last", "shorter_first", "shorter_last"]
+
 
 class Lines:
     """The lines of some documents with enough words, and hashes of runs of their words."""
@@ -74,8 +79,27 @@ class Lines:
         )
 
 
-def _per_line(columns: Callable[[Lines], tuple[np.ndarray, dict[str, pa.Array]]], min_words: int):
-    """A function for mapInArrow: rows made from lines, with the document and number of each line."""
+def short_pairs(lines: list[str], owner: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(short line, hash of its text and a neighbour's), once for the line before and once for the line after.
+
+    ``owner`` and ``words`` are the document and the number of words of each line. Lines
+    without words are passed over. The hash also tells which of the two lines is meant.
+    """
+    filled = np.flatnonzero(words)
+    before, after = filled[:-1], filled[1:]
+    close = (owner[before] == owner[after]) & (np.minimum(words[before], words[after]) < min_words)
+    before, after = before[close], after[close]
+    texts = (f"{lines[a]}\n{lines[b]}".encode("utf-8", "replace") for a, b in zip(before, after, strict=True))
+    pair = np.frombuffer(b"".join(hashlib.blake2b(t, digest_size=8).digest() for t in texts), dtype="<u8")
+    first, second = words[before] < min_words, words[after] < min_words
+    return np.concatenate([before[first], after[second]]), np.concatenate([pair[first], mix(pair[second])])
+
+
+def _per_line(columns: Callable[[Lines], tuple[np.ndarray, dict[str, pa.Array]]], min_words: int, pairs: bool = False):
+    """A function for mapInArrow: rows made from lines, with the document and number of each line.
+
+    With ``pairs``, short lines follow with the hash of each pair as ``line`` and nulls for the rest.
+    """
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,18 +108,29 @@ def _per_line(columns: Callable[[Lines], tuple[np.ndarray, dict[str, pa.Array]]]
             owner = np.repeat(np.arange(len(split)), counts)
             number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
             done = 0
+            words = []
+
+            def placed(at: np.ndarray, made: dict[str, pa.Array]) -> pa.RecordBatch:
+                known = {
+                    "doc_id": batch["doc_id"].take(pa.array(owner[at])),
+                    "row_key": batch["row_key"].take(pa.array(owner[at])),
+                    "line_no": pa.array(number[at], pa.int32()),
+                }
+                return pa.RecordBatch.from_pydict(known | made)
+
             for hashes, ends in hash_chunks(line for text in split for line in text):
                 lines = Lines(hashes, ends, min_words)
                 chosen, made = columns(lines)
                 at = done + lines.rows[chosen]
                 done += len(ends)
+                words.append(np.diff(ends, prepend=0))
+                if len(at):
+                    yield placed(at, made)
+            if pairs and words:
+                at, pair = short_pairs([line for text in split for line in text], owner, np.concatenate(words), min_words)
                 if len(at):
-                    known = {
-                        "doc_id": batch["doc_id"].take(pa.array(owner[at])),
-                        "row_key": batch["row_key"].take(pa.array(owner[at])),
-                        "line_no": pa.array(number[at], pa.int32()),
-                    }
-                    yield pa.RecordBatch.from_pydict(known | made)
+                    nothing = pa.nulls(len(at), pa.int64())
+                    yield placed(at, {"line": pa.array(pair.view(np.int64))} | dict.fromkeys(ENDS, nothing))
 
     return mapped
 
@@ -103,8 +138,10 @@ def _per_line(columns: Callable[[Lines], tuple[np.ndarray, dict[str, pa.Array]]]
 def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` without the lines for which an earlier line has the same words, but for one at most.
 
-    Lines are separated by newlines and compared by their words in lower case. Lines with fewer
-    than ``min_words`` words stay: one word would be too large a part of them. Earlier means a
+    Lines are separated by newlines and compared by their words in lower case. In lines with fewer
+    than ``min_words`` words, one word would be too large a part, and many recur by chance. Such a
+    line goes where it and the next line with words, before or after it, together repeat an earlier
+    pair of lines exactly; so copies vanish whole. Lines without words stay. Earlier means a
     lower ``doc_id``, an integer, then a lower line number; a null id comes first. Rows with the
     same id count as one document, so repeated rows keep the same lines. Null and empty texts stay as they are.
 
@@ -130,12 +167,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
             "shorter_last": pa.array(shorter_last.view(np.int64), mask=same),
         }
 
-    ends = ["first", "last", "shorter_first", "shorter_last"]
     lines = stored(
-        texts.mapInArrow(_per_line(whole_lines, min_words), f"{place}, line long, " + ", ".join(f"{e} long" for e in ends)), "lines"
+        texts.mapInArrow(_per_line(whole_lines, min_words, pairs=True), f"{place}, line long, " + ", ".join(f"{e} long" for e in ENDS)), "lines"
     )
     shared = (
-        lines.select("line", F.explode(F.array(*ends)).alias("words"))
+        lines.select("line", F.explode(F.array(*ENDS)).alias("words"))
         .where("words IS NOT NULL")
         .groupBy("words")
         .agg(F.min("line").alias("a"), F.max("line").alias("b"))

@@ -80,7 +80,7 @@ def test_hilbert_shards_have_equal_counts_and_no_gaps(docs, empty):
 
 def test_repeated_lines_match_brute_force(docs, empty, texts):
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
-    seen = []
+    seen, pairs = [], set()
 
     def near(a, b):
         if len(a) == len(b):
@@ -89,10 +89,16 @@ def test_repeated_lines_match_brute_force(docs, empty, texts):
         return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
     for i, text in enumerate(texts):
-        kept = []
-        for line in (text or "").split("\n"):
+        kept, own = [], (text or "").split("\n")
+        filled = [k for k, line in enumerate(own) if words_of(line)]
+        again = set()
+        for pair in zip(filled, filled[1:], strict=False):
+            both = tuple(own[k] for k in pair)
+            again |= set(pair) if both in pairs else set()
+            pairs.add(both)
+        for k, line in enumerate(own):
             words = words_of(line)
-            if len(words) < 5 or not any(near(words, s) for s in seen):
+            if k not in again if len(words) < 5 else not any(near(words, s) for s in seen):
                 kept.append(line)
             if len(words) >= 5:
                 seen.append(words)
@@ -100,6 +106,15 @@ def test_repeated_lines_match_brute_force(docs, empty, texts):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_copies_with_short_lines_vanish_whole(spark):
+    menu = "Home\nOur products\n\nContact us today"
+    page = "Summary\nthis page has one long line of text\nThe end"
+    rows = [menu, page, menu, page, "Summary\nanother text that only shares its short lines\nThe end", "Home", "Home\nContact us today"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [(r.text, r.removed_lines) for r in lines.remove_repeated_lines(table).orderBy("doc_id").collect()]
+    assert got == [(menu, 0), (page, 0), ("", 3), ("", 3), *[(t, 0) for t in rows[4:]]]
+
+
 def test_near_duplicate_classes_match_brute_force(docs, empty, texts):
     got = {r.doc_id: (r.class_id, r.links) for r in jaccard.near_duplicate_classes(docs).collect()}
     runs = [words_of(t) for t in texts]
