@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -21,14 +22,42 @@ SPARE = 1 / 32
 ROWS_PER_BATCH = 4096
 
 
+def full_vocabulary(ranks_file: str) -> str:
+    """The tokenizer file beside ``ranks_file``, which also has the special tokens."""
+    return os.path.splitext(ranks_file)[0] + ".json"
+
+
 @functools.cache
 def encoder(ranks_file: str):
-    """A byte-level BPE encoder from a file of base64 tokens and their ranks."""
+    """A byte-level BPE encoder from a file of base64 tokens and their ranks.
+
+    Special tokens come from the tokenizer file beside it; without one there are none.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = {}
+    if os.path.exists(full_vocabulary(ranks_file)):
+        with open(full_vocabulary(ranks_file), encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+@functools.cache
+def patient_encoder(ranks_file: str):
+    """A slower encoder with the same result, for texts that the fast one can't split."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(full_vocabulary(ranks_file))
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The tokens of a text; a special token written out in it counts as that token."""
+    try:
+        return encoder(ranks_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row are too many for its pattern
+        return np.array(patient_encoder(ranks_file).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def cut(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -104,7 +133,6 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(ranks_file)
         sequences = Sequences(capacity, TaskContext.get().partitionId() << 33)
         id_arrow = None
 
@@ -119,7 +147,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_i
         for batch in batches:
             id_arrow = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(bpe.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks_file), end_id).astype("<u4")
                 start = 0
                 for length, k in cut(len(ids), capacity):
                     sequences.add(k, (doc_id, start, length, ids[start : start + length].tobytes(), len(ids)))

@@ -176,6 +176,16 @@ def test_packed_pieces_give_back_every_token(docs, empty, texts):
     assert packing.pack_documents(empty, packing.default_ranks_file()).count() == 0
 
 
+def test_special_tokens_and_endless_blanks_are_encoded_like_the_full_vocabulary():
+    from tokenizers import Tokenizer
+
+    ranks_file = packing.default_ranks_file()
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert packing.token_ids("<|endoftext|>", ranks_file).tolist() == [50256]
+    for text in ("one  <|endoftext|>  two<|endoftext|><|endoftext", "a" + " " * 1_100_000 + "b <|endoftext|>"):
+        assert packing.token_ids(text, ranks_file).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_toxicity_learns_terms_and_pairs(spark, empty):
     """The texts are made up: 'grubber' is an insult, 'folk' a group; only both together are toxic."""
     rng = random.Random(7)
