@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.storage import stored
+from supplylens.llm.storage import shared_path, stored
 
 BITS = 5
 
@@ -51,17 +51,27 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def hilbert_shards(
-    rows: DataFrame, dimensions: Sequence[str], ties: Sequence[str], shards: int = 24, slices: int | None = None
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    ties: Sequence[str | Column],
+    shards: int = 24,
+    slices: int | None = None,
+    path: str | None = None,
 ) -> DataFrame:
-    """Put every row into one of ``shards`` shards whose row counts differ by at most one.
+    """Write every row to one of ``shards`` shards whose row counts differ by at most one.
 
     Each dimension, a number or string column, is cut into 2**5 ranges that hold about equally
-    many rows; nulls come first. Rows are sorted by curve index, then by ``ties``. The order is
-    cut by row number, so a value that a third of the rows share spreads over several shards.
-    Give only the metadata columns: the sort moves every column that ``rows`` has.
+    many rows; nulls come first. Rows are sorted by curve index, then by ``ties``, short values
+    such as an id or a hash. The order is cut by row number, so a value that a third of the rows
+    share spreads over several shards.
 
-    Returns ``rows`` with ``curve_index``, ``shard`` (from 0) and ``slot``, the position in the
-    shard without gaps. Repeated rows keep a slot each. An empty table gives no rows.
+    Whole rows go to Parquet files in a folder for each shard below ``path``, which must not
+    exist yet; without one, a new folder below ``spark.checkpoint.dir`` is taken. The files are
+    in curve order and hold the value range of each column, so filters skip those outside.
+
+    Returns the table of these files: ``rows`` with ``curve_index``, ``slot``, the position in
+    the shard without gaps, and ``shard`` (from 0). Repeated rows keep a slot each. An empty
+    table gives no rows.
     """
     kinds = dict(rows.dtypes)
     numbers = [ordered_number(F.col(f"`{d}`"), kinds[d]) for d in dimensions]
@@ -77,22 +87,25 @@ def hilbert_shards(
         ]
         return pd.Series(curve_index(np.stack(cells, axis=1), BITS))
 
-    order = [F.col("curve_index"), *[F.col(f"`{t}`") for t in ties]]
-    parts = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    order = [F.col("curve_index"), *[F.col(f"`{t}`") if isinstance(t, str) else t for t in ties]]
+    parts = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The only shuffle of whole rows. The id counts the rows of each slice in their order.
     slice_rows = stored(
-        stored(rows.withColumn("curve_index", index(*numbers)), "curve")
+        rows.withColumn("curve_index", index(*numbers))
         .repartitionByRange(parts, *order)
-        .withColumn("_slice", F.spark_partition_id()),
+        .sortWithinPartitions(*order)
+        .withColumn("_row", F.monotonically_increasing_id()),
         "curve-slices",
-    )
-    # One row for each slice reaches the driver; positions in a slice come from its own window.
+    ).withColumn("_slice", F.shiftright("_row", 33).cast("int"))
+    # One row for each slice reaches the driver.
     counts = sorted(map(tuple, slice_rows.groupBy("_slice").count().collect()))
     total = sum(n for _, n in counts)
     before = np.cumsum([0, *[n for _, n in counts]])
-    offsets = rows.sparkSession.createDataFrame(
+    offsets = spark.createDataFrame(
         [(s, int(b)) for (s, _), b in zip(counts, before, strict=False)], "_slice int, _before long"
     )
-    position = F.row_number().over(Window.partitionBy("_slice").orderBy(*order)) - 1 + F.col("_before")
+    position = F.col("_row").bitwiseAND((1 << 33) - 1) + F.col("_before")
     small, larger = divmod(total, shards)
     # The first ``larger`` shards hold one row more than the others.
     edge = larger * (small + 1)
@@ -102,10 +115,13 @@ def hilbert_shards(
     first = F.when(F.col("shard") <= larger, F.col("shard") * (small + 1)).otherwise(
         edge + (F.col("shard") - larger) * small
     )
-    return (
+    placed = (
         slice_rows.join(F.broadcast(offsets), "_slice")
         .withColumn("_position", position)
         .withColumn("shard", shard.cast("int"))
         .withColumn("slot", (F.col("_position") - first).cast("long"))
-        .drop("_slice", "_before", "_position")
+        .drop("_slice", "_before", "_position", "_row")
     )
+    path = path or shared_path(spark, "shards")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)

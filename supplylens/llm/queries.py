@@ -28,18 +28,18 @@ def id_remainder(modulus: int):
 
 
 def corpus_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's shard of 24 with equal row counts, ordered by language, source and length."""
-    text = F.encode("text", "UTF-8")
-    rows = table(spark, sf_dir, "documents").select(
-        "doc_id",
-        "lang",
-        "source",
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),
-    )
-    placed = hilbert.hilbert_shards(rows, ["lang", "source", "size"], ["doc_id", "text_crc32"])
+    """Write whole documents to 24 shards ordered by language, source and length; where each one lies in them."""
+    docs = table(spark, sf_dir, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
+    placed = hilbert.hilbert_shards(docs, ["lang", "source", "n_bytes"], ["doc_id", F.xxhash64("text")])
+    text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out rows, on small invented texts."""
 
 import collections
+import glob
 import gzip
 import os
 import random
@@ -8,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -78,6 +80,19 @@ def test_hilbert_shards_have_equal_counts_and_no_gaps(docs, empty):
     assert hilbert.hilbert_shards(empty.drop("text"), ["source"], ["doc_id"]).count() == 0
 
 
+def test_shard_files_hold_whole_rows_and_can_be_skipped(spark, docs, tmp_path):
+    path = str(tmp_path / "shards")
+    placed = hilbert.hilbert_shards(docs, ["source", "n_chars"], ["doc_id"], shards=7, path=path)
+    whole = collections.Counter(map(tuple, docs.collect()))
+    assert collections.Counter(map(tuple, placed.select(docs.columns).collect())) == whole
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{path}/shard=*")) == [f"shard={i}" for i in range(7)]
+    ranges = []
+    for file in glob.glob(f"{path}/shard=*/*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        ranges += [c.statistics for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "source"]
+    assert 0 < sum(r.has_min_max and r.min <= "s0" <= r.max for r in ranges) < len(ranges) * 2 / 3
+
+
 def test_repeated_lines_match_brute_force(docs, empty, texts):
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
     seen, pairs = [], set()
