@@ -2,12 +2,14 @@
 
 A secret key decides every replacement, so the same value gets the same replacement in all
 documents, and nobody without the key can tell which. Two values never share one, and none is
-a value that the corpus itself holds. All of it is built from Spark's own functions.
+a value that the corpus itself holds, unless it leaves no others of that form. All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.llm.storage import stored
@@ -51,7 +53,10 @@ def canonical(entity: Column, kind: Column) -> Column:
 
 
 def invented(value: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """A canonical replacement for a canonical value; another one for each attempt."""
+    """A canonical replacement for a canonical value; another one for each attempt.
+
+    Names get a syllable more with each attempt, so there are enough for any number of people.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), value), 512)
 
     def drawn(i: Column) -> Column:
@@ -82,7 +87,8 @@ def invented(value: Column, kind: Column, attempt: Column, key: str) -> Column:
             F.transform(
                 F.split(value, " "),
                 lambda w, i: F.concat(
-                    *[F.get(parts, F.pmod(drawn(i * 4 + k), F.lit(16))) for k in range(4)], ending
+                    F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda k: F.get(parts, F.pmod(drawn(i * (attempt + 4) + k), F.lit(16)))), ""),
+                    ending,
                 ),
             ),
             " ",
@@ -117,29 +123,58 @@ def written_like(entity: Column, kind: Column, replacement: Column) -> Column:
     )
 
 
-def distinct_replacements(values: DataFrame, key: str) -> DataFrame:
+def exchanged(drawn: DataFrame, used_up: DataFrame, key: str) -> DataFrame:
+    """``drawn``, where the values of each form in ``used_up`` replace each other, with attempt -1.
+
+    In an order that only the key tells, each takes the next one's value and the last the first's.
+    """
+    formed = drawn.withColumn("form", form_of(F.col("value"), F.col("kind")))
+    ring = Window.partitionBy("kind", "form").orderBy(F.sha2(F.concat_ws("|", F.lit(key), "kind", "value"), 256), "value")
+    whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    swapped = (
+        formed.join(used_up, ["kind", "form"], "left_semi")
+        .withColumn("replacement", F.coalesce(F.lead("value").over(ring), F.first("value").over(whole)))
+        .withColumn("attempt", F.lit(-1))
+    )
+    return formed.join(used_up, ["kind", "form"], "left_anti").select(drawn.columns).union(swapped.select(drawn.columns))
+
+
+def form_of(value: Column, kind: Column) -> Column:
+    """What a replacement keeps of a number or network address; '' for kinds that can't run out."""
+    number = F.concat(F.length(value).cast("string"), F.when(value.startswith("0"), " from 0").otherwise(""))
+    return F.when(kind == "number", number).when(kind == "address", "address").otherwise("")
+
+
+def distinct_replacements(values: DataFrame, key: str, attempts: int = 20) -> DataFrame:
     """``values`` (``kind``, ``value``) with ``replacement``: no two alike, none a value itself.
 
     Where replacements collide, all but the least value draw again until no collision is left.
-    Only their number reaches the driver.
+    Numbers and addresses can run out, when the corpus holds about half of all that have the same
+    form. If one still collides after so many ``attempts``, all values of its form replace each
+    other: no two get the same one and none keeps its own. Only counts reach the driver.
     """
     drawn = stored(
         values.distinct().withColumn("attempt", F.lit(0)).withColumn("replacement", invented(F.col("value"), F.col("kind"), F.col("attempt"), key)),
         "replacements",
     )
-    while True:
+    for done in itertools.count(1):
         shared = drawn.groupBy("kind", "replacement").agg(F.min("value").alias("first"), F.count("*").alias("n")).where("n > 1")
         taken = (
             drawn.join(shared, ["kind", "replacement"])
             .where("value > first")
             .select("kind", "value")
-            .union(drawn.select("kind", "value", "replacement").join(drawn.select("kind", F.col("value").alias("replacement")), ["kind", "replacement"]).select("kind", "value"))
+            .union(drawn.where("attempt >= 0").select("kind", "value", "replacement").join(drawn.select("kind", F.col("value").alias("replacement")), ["kind", "replacement"]).select("kind", "value"))
             .distinct()
             .withColumn("again", F.lit(1))
         )
         taken = stored(taken, "collisions")
         if taken.isEmpty():
-            return drawn
+            break
+        if done >= attempts:
+            used_up = taken.select("kind", form_of(F.col("value"), F.col("kind")).alias("form")).where("form <> ''").distinct()
+            if not used_up.isEmpty():
+                drawn = stored(exchanged(drawn, used_up, key), "replacements")
+                continue
         attempt = F.col("attempt") + F.coalesce("again", F.lit(0))
         drawn = stored(
             drawn.join(taken, ["kind", "value"], "left")
@@ -148,6 +183,7 @@ def distinct_replacements(values: DataFrame, key: str) -> DataFrame:
             .drop("again"),
             "replacements",
         )
+    return drawn
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from supplylens.llm import (
@@ -268,6 +269,16 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, docs, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_surrogates_never_run_out(spark):
+    """The numbers are made up: all of two digits, so that none is left to invent."""
+    numbers = spark.range(10, 100).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("value"))
+    got = surrogates.distinct_replacements(numbers, "key", attempts=2).collect()
+    assert {r.replacement for r in got} == {r.value for r in got} == set(map(str, range(10, 100)))
+    assert len(got) == 90 and all(r.replacement != r.value for r in got)
+    name = surrogates.invented(F.lit("lovel"), F.lit("female"), F.col("id").cast("int"), "key")
+    assert [len(r[0]) for r in spark.range(4).select(name).collect()] == [10, 12, 14, 16]
+
+
 def test_arc_records_of_both_versions_survive_conversion(spark, tmp_path):
     """The archives are made up. Payloads hold text that looks like records."""
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
