@@ -22,7 +22,11 @@ EMAIL = r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,}"
 NUMBER = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,}(?!\w)"
-NAME = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+#: One part of a name, without a possessive 's.
+PART = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
+NAME = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {PART}(?: {PART})?"
+#: Capitalised words in a row, among which a name may come again without its title.
+CAPITALISED = rf"(?<!\p{{L}}){PART}(?: {PART})*"
 ENTITY = "|".join([EMAIL, ADDRESS, SECRET, NUMBER, NAME])
 
 #: Syllables of invented names, sixteen for each script.
@@ -105,7 +109,7 @@ def invented(value: Column, kind: Column, attempt: Column, key: str) -> Column:
 
 
 def written_like(entity: Column, kind: Column, replacement: Column) -> Column:
-    """The canonical replacement with the title or punctuation of one mention."""
+    """The canonical replacement with the capitals or punctuation of one mention."""
     digits = F.array_join(
         F.transform(
             F.split(entity, ""),
@@ -118,7 +122,7 @@ def written_like(entity: Column, kind: Column, replacement: Column) -> Column:
     )
     return (
         F.when(kind == "number", digits)
-        .when(kind.isin("male", "female"), F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.initcap(replacement)))
+        .when(kind.isin("male", "female"), F.initcap(replacement))
         .otherwise(replacement)
     )
 
@@ -186,18 +190,43 @@ def distinct_replacements(values: DataFrame, key: str, attempts: int = 20) -> Da
     return drawn
 
 
+def renamed(words: Column, gender: Column, written: Column) -> Column:
+    """``words`` with every part of a name replaced that ``written`` has, for that gender if it can."""
+    other = F.when(gender == "male", "female").otherwise("male")
+    return F.array_join(
+        F.transform(
+            F.split(words, " "),
+            lambda w: F.coalesce(
+                F.element_at(written, F.concat(gender, F.lit("|"), F.lower(w))), F.element_at(written, F.concat(other, F.lit("|"), F.lower(w))), w
+            ),
+        ),
+        " ",
+    )
+
+
+def known_parts(words: Column, gender: str, written: Column) -> Column:
+    """How many of ``words`` are parts of names of that gender."""
+    return F.size(F.filter(F.split(words, " "), lambda w: F.map_contains_key(written, F.concat(F.lit(f"{gender}|"), F.lower(w)))))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every mail address, network address, long number, secret and titled name replaced.
 
     Replacements keep the form of each mention: digits stay digits, letters keep their case,
-    punctuation stays, names keep title, gender, script and number of words. Adds
-    ``replaced``, the number of mentions; existing columns of that name are replaced. Null and
+    punctuation stays, names keep title, gender, script and number of words. Each part of a name
+    has its own replacement, so full and short forms agree. Where a text names a person with a
+    title, the parts of that name are replaced in all of it, also without the title; if a man and
+    a woman share a part that stands alone, it counts as hers. Adds ``replaced``, the number of
+    mentions; existing columns of that name are replaced. Null and
     empty texts stay as they are, and repeated rows get equal texts.
     """
+    is_name = F.col("kind").isin("male", "female")
     found = stored(
         docs.select("doc_id", F.xxhash64("text").alias("row_key"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("entity"))
         .withColumn("kind", kind_of(F.col("entity")))
         .withColumn("value", canonical(F.col("entity"), F.col("kind")))
+        .withColumn("value", F.explode(F.when(is_name, F.split("value", " ")).otherwise(F.array("value"))))
+        .withColumn("entity", F.when(is_name, F.concat_ws("|", "kind", "value")).otherwise(F.col("entity")))
         .distinct(),
         "entities",
     )
@@ -206,17 +235,43 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         found.join(replacements, ["kind", "value"])
         .withColumn("written", written_like(F.col("entity"), F.col("kind"), F.col("replacement")))
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("row_key").alias("_row_key"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "written"))).alias("_written"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "written"))).alias("_written"), F.max(is_name).alias("_named"))
     )
     pieces = F.split("text", ENTITY, -1)
-    mentions = F.col("_mentions")
+    mentions, written = F.col("_mentions"), F.col("_written")
+
+    def replaced(mention: Column) -> Column:
+        kind = kind_of(mention)
+        name = F.concat(F.regexp_extract(mention, r"^\S+ ", 0), renamed(F.regexp_replace(mention, r"^\S+ ", ""), kind, written))
+        return F.when(F.col("_named") & kind.isin("male", "female"), name).otherwise(F.element_at(written, mention))
+
+    def without_names(piece: Column) -> Column:
+        """Text between the mentions, where names come without a title."""
+        runs = F.regexp_extract_all(piece, F.lit(CAPITALISED), F.lit(0))
+
+        def run(words: Column) -> Column:
+            gender = F.when(known_parts(words, "male", written) > known_parts(words, "female", written), "male").otherwise("female")
+            return renamed(words, gender, written)
+
+        return F.array_join(
+            F.transform(F.split(piece, CAPITALISED, -1), lambda rest, i: F.concat(rest, F.coalesce(run(F.get(runs, i)), F.lit("")))), ""
+        )
+
     text = F.array_join(
-        F.transform(pieces, lambda piece, i: F.concat(piece, F.coalesce(F.element_at("_written", F.get(mentions, i)), F.lit("")))), ""
+        F.transform(
+            pieces,
+            lambda piece, i: F.concat(F.when(F.col("_named"), without_names(piece)).otherwise(piece), F.coalesce(replaced(F.get(mentions, i)), F.lit(""))),
+        ),
+        "",
+    )
+    untitled = F.filter(
+        F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(CAPITALISED), F.lit(0)))),
+        lambda words: known_parts(words, "male", written) + known_parts(words, "female", written) > 0,
     )
     return (
         docs.join(by_text, docs["doc_id"].eqNullSafe(by_text["_doc_id"]) & (F.xxhash64(docs["text"]) == by_text["_row_key"]), "left")
         .withColumn("_mentions", F.when(F.col("_written").isNotNull(), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))))
+        .withColumn("replaced", F.coalesce(F.array_size("_mentions"), F.lit(0)) + F.when(F.col("_named"), F.size(untitled)).otherwise(0))
         .withColumn("text", F.when(F.col("_written").isNull(), F.col("text")).otherwise(text))
-        .withColumn("replaced", F.coalesce(F.array_size("_mentions"), F.lit(0)))
-        .drop("_doc_id", "_row_key", "_written", "_mentions")
+        .drop("_doc_id", "_row_key", "_written", "_named", "_mentions")
     )

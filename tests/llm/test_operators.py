@@ -269,6 +269,21 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, docs, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_later_mentions_of_a_name_agree(spark):
+    """The people are made up."""
+    rows = [
+        (1, "Mrs Ada Lovel came. Then Ada Lovel left; Lovel's car and Mrs Lovel stayed. Mr Bob Lovel saw Bob Lovel."),
+        (2, "Ada Lovel has no title here."),
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    first, second = surrogates.replace_personal_data(table, "key").orderBy("doc_id").collect()
+    ada, lovel = re.match(r"Mrs (\w+) (\w+) came", first.text).groups()
+    bob, his = re.search(r"Mr (\w+) (\w+) saw", first.text).groups()
+    assert first.text == f"Mrs {ada} {lovel} came. Then {ada} {lovel} left; {lovel}'s car and Mrs {lovel} stayed. Mr {bob} {his} saw {bob} {his}."
+    assert not {"Ada", "Bob", "Lovel"} & {ada, bob, lovel, his} and first.replaced == 6
+    assert (second.text, second.replaced) == (rows[1][1], 0)
+
+
 def test_surrogates_never_run_out(spark):
     """The numbers are made up: all of two digits, so that none is left to invent."""
     numbers = spark.range(10, 100).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("value"))
