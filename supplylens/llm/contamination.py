@@ -52,7 +52,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``; other
     columns are ignored. An overlap counts from ``min_words`` words, or a shorter item's whole
     length, if at least four in five of its words agree. Items with fewer words than the
-    longest mask are too short to tell and are not searched, nor are null texts.
+    shortest mask are too short to tell and are not searched, nor are null texts. Of items with
+    under 13 words, exact repeats are always found, but not every one with a word replaced.
 
     Returns the longest overlap of each document and item: ``doc_id``, ``item_id``,
     ``first_word`` in the document, ``words`` and ``equal_words``. Repeated rows count once.
@@ -60,7 +61,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     Bit sets of fixed size, built from the benchmark's seeds, drop the seeds of the documents
     that can't match before the join, so only passages around possible hits are shuffled.
     """
-    longest = max(map(len, masks))
+    shortest, longest = min(map(len, masks)), max(map(len, masks))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
 
@@ -68,7 +69,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
         for batch in batches:
             words = [w.view(np.int64) for w in word_hashes(batch["text"])]
             items = pd.DataFrame({"item_id": batch["item_id"], "item": pd.Series(words, index=batch.index, dtype=object)})
-            yield items[items["item"].map(len) >= longest]
+            yield items[items["item"].map(len) >= shortest]
 
     def item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

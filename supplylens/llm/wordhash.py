@@ -1,11 +1,13 @@
 """Hashes of the words of a text and of runs of words, computed over its bytes with NumPy.
 
-A word is a run of ASCII letters and digits or of non-ASCII characters, in lower case; all
-else separates words. Equal words have equal hashes in every process and on every machine.
+A word is a run of letters and digits, in lower case; white space, punctuation and symbols
+separate words. In scripts written without spaces each character is a word. Equal words have equal hashes in every process and on every machine.
 """
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,6 +17,13 @@ _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
+#: Thai and Lao, Burmese, Khmer, Japanese and Chinese characters, first and last.
+_UNSPACED = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+    (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+]
+_SEPARATOR, _ALONE = 1, 2
+
 #: Texts are hashed together up to about this size, which fits a processor's cache.
 CHUNK_BYTES = 1 << 17
 
@@ -68,11 +77,43 @@ def hash_chunks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.nd
         yield _hashed(chunk)
 
 
-def _hashed(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(b"\n".join([b"", *chunk, b""]), dtype=np.uint8)
+@functools.cache
+def _kinds() -> np.ndarray:
+    """For each non-ASCII character whether it separates words, is one alone, or neither (0)."""
+    kinds = np.zeros(0x110000, dtype=np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] = _ALONE
+    categories = ((c, unicodedata.category(chr(c))) for c in range(0x80, 0x20000))
+    kinds[[c for c, category in categories if category[0] in "PSZ" or category == "Cc"]] = _SEPARATOR
+    kinds[0x200B] = _SEPARATOR  # the zero-width space
+    return kinds
+
+
+def _word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in UTF-8 bytes that begin and end with a separator."""
     inside = _IS_WORD[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    codes = data[lead].astype(np.int64) & (0x7F >> sizes)
+    for k in range(1, 4):
+        more = sizes > k
+        codes[more] = codes[more] << 6 | data[lead[more] + k] & 0x3F
+    kinds = _kinds()[codes]
+    for k in range(4):
+        inside[lead[(kinds == _SEPARATOR) & (sizes > k)] + k] = False
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
+    alone = kinds == _ALONE
+    if alone.any():
+        cuts = np.unique(np.concatenate([lead[alone], lead[alone] + sizes[alone]]))
+        cuts = cuts[inside[cuts] & inside[cuts - 1]]
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends
+
+
+def _hashed(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"\n".join([b"", *chunk, b""]), dtype=np.uint8)
+    starts, ends = _word_edges(data)
     sums = prefix_sums(_BYTE_CODES[data])
     hashes = mix((sums[ends] - sums[starts]) * INVERSES.upto(len(data))[starts])
     return hashes, np.searchsorted(starts, np.cumsum([len(x) + 1 for x in chunk]))

@@ -25,6 +25,7 @@ from supplylens.llm import (
     surrogates,
     toxicity,
     warc,
+    wordhash,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -176,6 +177,20 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark, docs, empty):
     assert contamination.benchmark_overlaps(leaks, benchmark.limit(0)).count() == 0
 
 
+def test_words_of_scripts_without_spaces_and_of_other_punctuation():
+    pairs = [("数据。处理ABC很快", "数 据 处 理 abc 很 快"), ("l’été «vert» — fin…", "l été vert fin"), ("ไทย", "ไ ท ย"), ("𠀀𠀁😀x", "𠀀 𠀁 x"), ("слово", "слово")]
+    for text, spaced in pairs:
+        got, want = wordhash.word_hashes([text, spaced])
+        assert got.tolist() == want.tolist() and len(got) == len(spaced.split(" "))
+
+
+def test_short_benchmark_items_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "five words make an item"), (2, "水在几度时会沸腾？")], "item_id long, text string")
+    table = spark.createDataFrame([(1, "here five words make an item again"), (2, "问题：水在几度时会沸腾？一百度。"), (3, "five words make no item")], "doc_id long, text string")
+    found = contamination.benchmark_overlaps(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.words) for r in found} == {(1, 1, 1, 5), (2, 2, 2, 8)}
+
+
 def test_packed_pieces_give_back_every_token(docs, empty, texts):
     from tokenizers import Tokenizer
 
