@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.llm import (
+    bpe,
     contamination,
     hilbert,
     jaccard,
     language,
     likelihood,
     lines,
+    merkle,
     packing,
     surrogates,
     toxicity,
+    whitening,
 )
 
 
@@ -111,3 +116,66 @@ def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced, under the key set for the session."""
     key = spark.conf.get("supplylens.surrogates.key", "no key set")
     return surrogates.replace_personal_data(table(spark, sf_dir, "documents"), key).select("doc_id", "text", "replaced")
+
+
+def encoded_and_decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of the tokens of every document and of the text that they decode to."""
+    ranks_file = packing.default_ranks_file()
+    decoded = bpe.decode_documents(bpe.encode_documents(table(spark, sf_dir, "documents"), ranks_file), ranks_file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def proven_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof in a manifest of the table, checked against it.
+
+    About a fifth of the documents are checked with their letters A to Z in lower case, a change
+    that the proof has to reveal.
+    """
+    altered = F.when(id_remainder(5) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    rows = table(spark, sf_dir, "documents").select(
+        "doc_id",
+        "source",
+        merkle.row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        merkle.row_digest("doc_id", "source", "lang", "n_chars", altered).alias("claimed"),
+    )
+    manifest = merkle.build_manifest(rows, "source", "doc_id", "leaf")
+    siblings = F.flatten(F.transform("path", lambda level: F.array(level["left"], level["right"])))
+    return (
+        merkle.prove(manifest)
+        .withColumn("folded_root", merkle.folded(F.col("row.claimed"), F.col("path")))
+        .select(
+            "row.doc_id",
+            "row.leaf",
+            "subroot",
+            F.lit(manifest.root).alias("root"),
+            F.sha2(F.array_join(siblings, "").cast("binary"), 256).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.lit(manifest.root)).alias("verified"),
+        )
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, taken as whole 256ths."""
+    finite = F.col("embedding").isNotNull() & ~F.exists(
+        "embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
+    )
+    rows = table(spark, sf_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(256 * c.cast("double")).cast("long")).alias("vector")
+    )
+    white = whitening.whiten(rows)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return white.select("vec_id", "total", "deviation", "identity_error", parts).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.col("total").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
