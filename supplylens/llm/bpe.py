@@ -1,8 +1,8 @@
 """Byte-level BPE over a whole corpus: every distinct word is encoded once, wherever it occurs.
 
-The split pattern cuts each text into words, which are listed with their places. The distinct
-words of the corpus meet in one shuffle and are encoded there; their tokens are joined back to
-the lists and put in the order of the places.
+The split pattern cuts the texts into words, which are listed with their places. Equal words of
+the whole corpus meet in a shuffle and are encoded there once; their ids are joined back to the
+lists and put in the order of the places.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,18 +19,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from supplylens.llm.packing import SPLIT_PATTERN
 from supplylens.llm.storage import stored
 
-#: Documents share one list of distinct words until they hold this many words together.
-BLOCK_WORDS = 1 << 22
-
 WORDS = regex.compile(SPLIT_PATTERN)
 
+#: What a block holds beside its documents' ids: the places of words in them, and the words by bucket.
+LISTED = {
+    "block": pa.int64(),
+    "lengths": pa.list_(pa.int32()),
+    "places": pa.binary(),
+    "bucket": pa.int32(),
+    "numbers": pa.binary(),
+    "words": pa.list_(pa.string()),
+}
+
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
     """The token-byte table: base64 tokens and their ids, one pair a line."""
@@ -65,47 +73,34 @@ def split_words(text: str) -> list[str]:
     return [text[slice(*match.span())] for match in WORDS.finditer(text.translate(stand_ins()))]
 
 
-def listed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document with the numbers of its words; the first document of a block to use a
-    word also names it."""
-    block = TaskContext.get().partitionId() << 33
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    size = 0
-    for batch in batches:
-        columns = [[], [], [], []]
-        for text in batch["text"]:
-            if size >= BLOCK_WORDS:
-                block, size = block + 1, 0
-                numbers.clear()
-            words = split_words(text.as_py() or "")
-            size += len(words)
-            first = len(numbers)
-            places = np.fromiter(map(numbers.__getitem__, words), "<u4", len(words))
-            named = list(itertools.islice(reversed(numbers), len(numbers) - first))[::-1]
-            for column, value in zip(columns, (block, places.tobytes(), first, named), strict=True):
-                column.append(value)
-        kinds = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.string())]
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], ["doc_id", "block", "places", "first", "named"])
+class WordIds(dict):
+    """The token ids of each word, as little-endian unsigned 32-bit numbers, encoded when first asked for."""
+
+    def __init__(self, ranks_file: str):
+        self.encode = word_encoder(ranks_file).encode_to_numpy
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.encode(word).astype("<u4").tobytes()
+        return ids
 
 
 def in_order(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The token ids of each document of a block, from the ids of the block's words."""
-    order = np.argsort(words["number"].to_numpy())
-    ids = words["ids"].take(pa.array(order)).to_pylist()
-    sizes = np.array([len(i) // 4 for i in ids], np.int64)
-    tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-    starts = np.cumsum(sizes) - sizes
-
-    lists = documents["places"].to_pylist()
-    places = np.frombuffer(b"".join(lists), "<u4")
+
+    def numbers(column: pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), "<u4").astype(np.int64)
+
+    tokens, given = numbers(words["ids"]), numbers(words["sizes"])
+    order = np.argsort(numbers(words["numbers"]))
+    sizes, starts = given[order], (np.cumsum(given) - given)[order]
+    places = numbers(documents["places"])
     before = np.concatenate([[0], np.cumsum(sizes[places])])
-    # Token t of the block's texts lies as far into its word's ids as it is past the word's start.
+    # A token of a text is as far into its word's ids as it is behind the word's first token.
     sources = np.arange(before[-1]) + np.repeat(starts[places] - before[:-1], sizes[places])
-    ends = before[np.cumsum([0, *[len(p) // 4 for p in lists]])]
-    encoded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[sources]))
-    return pa.table({"doc_id": documents["doc_id"], "ids": encoded})
+    words_before = np.concatenate([[0], np.cumsum(documents["lengths"].combine_chunks().flatten().to_numpy())])
+    ends = pa.array(before[words_before], pa.int32())
+    ids = pa.ListArray.from_arrays(ends, pa.array(tokens[sources], pa.int32()))
+    return pa.table({"doc_id": documents["doc_ids"].combine_chunks().flatten(), "ids": ids})
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -114,34 +109,78 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``ranks_file`` must be
     readable on every machine.
 
-    Documents that a task reads one after another form a block with one list of distinct words.
-    Even the commonest word is therefore shuffled once a block, not once an occurrence, and a
-    block's documents and words fit in one task.
+    The documents of an Arrow batch form a block. It lists its distinct words once and their
+    places in the texts. Words are dealt to ``spark.sql.shuffle.partitions`` buckets by their
+    checksum, so that equal ones of all blocks meet and the first one's ids serve the others.
+    Even the commonest word is shuffled once a block, not once an occurrence.
 
     Returns ``doc_id`` and ``ids`` (array of int). A null or empty text has no ids; repeated rows
     and null ids are encoded like any others; an empty table gives no rows.
     """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def packed(numbers: np.ndarray) -> bytes:
+        return zstandard.compress(numbers.astype("<u4").tobytes())
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at, batch in enumerate(batches):
+            block = (TaskContext.get().partitionId() << 33) + at
+            numbers: defaultdict[str, int] = defaultdict()
+            numbers.default_factory = numbers.__len__
+            lengths, places = [], [np.empty(0, np.uint32)]
+            for text in batch["text"]:
+                words = split_words(text.as_py() or "")
+                lengths.append(len(words))
+                places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+            document_row = {
+                "block": block,
+                "doc_ids": batch["doc_id"].to_pylist(),
+                "lengths": lengths,
+                "places": packed(np.concatenate(places)),
+            }
+            names = np.array(list(numbers), object)
+            dealt = np.fromiter((zlib.crc32(word.encode()) % buckets for word in names), np.int64, len(names))
+            order = np.argsort(dealt, kind="stable")
+            found, starts = np.unique(dealt[order], return_index=True)
+            word_rows = [
+                {"block": block, "bucket": int(bucket), "numbers": packed(part), "words": names[part].tolist()}
+                for bucket, part in zip(found, np.split(order, starts[1:]), strict=False)
+            ]
+            kinds = {"doc_ids": pa.list_(batch.schema.field("doc_id").type)} | LISTED
+            yield pa.RecordBatch.from_pylist([document_row, *word_rows], pa.schema(kinds))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(ranks_file).encode_to_numpy
+        bucket, known = None, WordIds(ranks_file)
         for batch in batches:
-            ids = [encode(word).astype("<u4").tobytes() for word in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.binary())], ["word", "ids"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    listed = stored(
+            sizes, joined = [], []
+            for row_bucket, words in zip(batch["bucket"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                if row_bucket != bucket:
+                    bucket = row_bucket
+                    known.clear()
+                ids = [known[word] for word in words]
+                sizes.append(packed(np.array([len(i) // 4 for i in ids])))
+                joined.append(zstandard.compress(b"".join(ids)))
+            columns = [batch["block"], batch["numbers"], pa.array(sizes), pa.array(joined)]
+            yield pa.RecordBatch.from_arrays(columns, ["words_block", "numbers", "sizes", "ids"])
+
+    table = stored(
         docs.select("doc_id", "text").mapInArrow(
-            listed_words, f"doc_id {id_type}, block long, places binary, first long, named array<string>"
+            listed,
+            f"doc_ids array<{id_type}>, block long, lengths array<int>, places binary, "
+            "bucket int, numbers binary, words array<string>",
         ),
         "listed-words",
     )
-    words = listed.select("block", "first", F.posexplode("named").alias("place", "word")).select(
-        F.col("block").alias("words_block"), (F.col("first") + F.col("place")).alias("number"), "word"
+    words = table.where("bucket is not null").select("block", "bucket", "numbers", "words")
+    found = (
+        words.repartition(buckets, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(encoded, "words_block long, numbers binary, sizes binary, ids binary")
     )
-    distinct = words.select("word").distinct().mapInArrow(encoded, "word string, ids binary")
-    found = words.join(distinct, "word").select("words_block", "number", "ids")
     return (
-        listed.select("doc_id", "block", "places")
+        table.where("bucket is null")
+        .select("block", "doc_ids", "lengths", "places")
         .groupBy("block")
         .cogroup(found.groupBy("words_block"))
         .applyInArrow(in_order, f"doc_id {id_type}, ids array<int>")
