@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ LISTED = {
     "places": pa.binary(),
     "bucket": pa.int32(),
     "numbers": pa.binary(),
-    "words": pa.list_(pa.string()),
+    "words": pa.binary(),
 }
 
 
@@ -73,27 +74,34 @@ def split_words(text: str) -> list[str]:
     return [text[slice(*match.span())] for match in WORDS.finditer(text.translate(stand_ins()))]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed. First come all low bytes, then the next ones, which are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T))
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all rows of a column, one row after another."""
+    parts = [np.frombuffer(zstandard.decompress(row), np.uint8).reshape(4, -1) for row in column.to_pylist()]
+    return np.ascontiguousarray(np.hstack([np.empty((4, 0), np.uint8), *parts]).T).view("<u4").ravel().astype(np.int64)
+
+
 class WordIds(dict):
-    """The token ids of each word, as little-endian unsigned 32-bit numbers, encoded when first asked for."""
+    """The token ids of each word, encoded when first asked for."""
 
     def __init__(self, ranks_file: str):
         self.encode = word_encoder(ranks_file).encode_to_numpy
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.encode(word).astype("<u4").tobytes()
+    def __missing__(self, word: str) -> np.ndarray:
+        self[word] = ids = self.encode(word)
         return ids
 
 
 def in_order(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The token ids of each document of a block, from the ids of the block's words."""
-
-    def numbers(column: pa.ChunkedArray) -> np.ndarray:
-        return np.frombuffer(b"".join(map(zstandard.decompress, column.to_pylist())), "<u4").astype(np.int64)
-
-    tokens, given = numbers(words["ids"]), numbers(words["sizes"])
-    order = np.argsort(numbers(words["numbers"]))
+    tokens, given = unpacked(words["ids"]), unpacked(words["sizes"])
+    order = np.argsort(unpacked(words["numbers"]))
     sizes, starts = given[order], (np.cumsum(given) - given)[order]
-    places = numbers(documents["places"])
+    places = unpacked(documents["places"])
     before = np.concatenate([[0], np.cumsum(sizes[places])])
     # A token of a text is as far into its word's ids as it is behind the word's first token.
     sources = np.arange(before[-1]) + np.repeat(starts[places] - before[:-1], sizes[places])
@@ -120,9 +128,6 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def packed(numbers: np.ndarray) -> bytes:
-        return zstandard.compress(numbers.astype("<u4").tobytes())
-
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, batch in enumerate(batches):
             block = (TaskContext.get().partitionId() << 33) + at
@@ -133,18 +138,26 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
                 words = split_words(text.as_py() or "")
                 lengths.append(len(words))
                 places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+            places = np.concatenate(places)
+            # Common words get small numbers, which take less room.
+            order = np.argsort(-np.bincount(places, minlength=len(numbers)), kind="stable")
+            names, rank = np.array(list(numbers), object)[order], np.argsort(order)
             document_row = {
                 "block": block,
                 "doc_ids": batch["doc_id"].to_pylist(),
                 "lengths": lengths,
-                "places": packed(np.concatenate(places)),
+                "places": packed(rank[places]),
             }
-            names = np.array(list(numbers), object)
             dealt = np.fromiter((zlib.crc32(word.encode()) % buckets for word in names), np.int64, len(names))
             order = np.argsort(dealt, kind="stable")
             found, starts = np.unique(dealt[order], return_index=True)
             word_rows = [
-                {"block": block, "bucket": int(bucket), "numbers": packed(part), "words": names[part].tolist()}
+                {
+                    "block": block,
+                    "bucket": int(bucket),
+                    "numbers": packed(part),
+                    "words": zstandard.compress(json.dumps(names[part].tolist(), ensure_ascii=False).encode()),
+                }
                 for bucket, part in zip(found, np.split(order, starts[1:]), strict=False)
             ]
             kinds = {"doc_ids": pa.list_(batch.schema.field("doc_id").type)} | LISTED
@@ -158,9 +171,9 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
                 if row_bucket != bucket:
                     bucket = row_bucket
                     known.clear()
-                ids = [known[word] for word in words]
-                sizes.append(packed(np.array([len(i) // 4 for i in ids])))
-                joined.append(zstandard.compress(b"".join(ids)))
+                ids = [known[word] for word in json.loads(zstandard.decompress(words))]
+                sizes.append(packed(np.array([len(i) for i in ids])))
+                joined.append(packed(np.concatenate(ids)))
             columns = [batch["block"], batch["numbers"], pa.array(sizes), pa.array(joined)]
             yield pa.RecordBatch.from_arrays(columns, ["words_block", "numbers", "sizes", "ids"])
 
@@ -168,7 +181,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
         docs.select("doc_id", "text").mapInArrow(
             listed,
             f"doc_ids array<{id_type}>, block long, lengths array<int>, places binary, "
-            "bucket int, numbers binary, words array<string>",
+            "bucket int, numbers binary, words binary",
         ),
         "listed-words",
     )
