@@ -29,13 +29,20 @@ from supplylens.llm.storage import stored
 
 WORDS = regex.compile(SPLIT_PATTERN)
 
-#: What a block holds beside its documents' ids: the places of words in them, and the words by bucket.
+#: Documents whose tokens are looked up together; bounds the memory of a task.
+DOCUMENTS_AT_ONCE = 256
+
+#: Compression of what is shuffled.
+LEVEL = 9
+
+#: What a block holds beside its documents' ids: the numbers of the words at each place in them, and
+#: for each bucket some of the words, with the steps from one word's number to the next one's.
 LISTED = {
     "block": pa.int64(),
     "lengths": pa.list_(pa.int32()),
     "places": pa.binary(),
     "bucket": pa.int32(),
-    "numbers": pa.binary(),
+    "steps": pa.binary(),
     "words": pa.binary(),
 }
 
@@ -76,13 +83,12 @@ def split_words(text: str) -> list[str]:
 
 def packed(numbers: np.ndarray) -> bytes:
     """Whole numbers below 2**32, compressed. First come all low bytes, then the next ones, which are mostly zero."""
-    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T))
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), LEVEL)
 
 
-def unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    """The numbers of all rows of a column, one row after another."""
-    parts = [np.frombuffer(zstandard.decompress(row), np.uint8).reshape(4, -1) for row in column.to_pylist()]
-    return np.ascontiguousarray(np.hstack([np.empty((4, 0), np.uint8), *parts]).T).view("<u4").ravel().astype(np.int64)
+def unpacked(row: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(row), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 class WordIds(dict):
@@ -98,17 +104,26 @@ class WordIds(dict):
 
 def in_order(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The token ids of each document of a block, from the ids of the block's words."""
-    tokens, given = unpacked(words["ids"]), unpacked(words["sizes"])
-    order = np.argsort(unpacked(words["numbers"]))
+
+    def column(table: pa.Table, name: str) -> list[np.ndarray]:
+        return [np.empty(0, np.uint32), *map(unpacked, table[name].to_pylist())]
+
+    tokens = np.concatenate(column(words, "ids")).view(np.int32)
+    given = np.concatenate(column(words, "sizes")).astype(np.int64)
+    order = np.argsort(np.concatenate([np.cumsum(steps) for steps in column(words, "steps")]))
     sizes, starts = given[order], (np.cumsum(given) - given)[order]
-    places = unpacked(documents["places"])
-    before = np.concatenate([[0], np.cumsum(sizes[places])])
-    # A token of a text is as far into its word's ids as it is behind the word's first token.
-    sources = np.arange(before[-1]) + np.repeat(starts[places] - before[:-1], sizes[places])
-    words_before = np.concatenate([[0], np.cumsum(documents["lengths"].combine_chunks().flatten().to_numpy())])
-    ends = pa.array(before[words_before], pa.int32())
-    ids = pa.ListArray.from_arrays(ends, pa.array(tokens[sources], pa.int32()))
-    return pa.table({"doc_id": documents["doc_ids"].combine_chunks().flatten(), "ids": ids})
+    places = np.concatenate(column(documents, "places"))
+    lengths = documents["lengths"].combine_chunks().flatten().to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    ids = []
+    for first in range(0, len(lengths), DOCUMENTS_AT_ONCE):
+        edges = ends[first : first + DOCUMENTS_AT_ONCE + 1]
+        part = places[edges[0] : edges[-1]]
+        before = np.concatenate([[0], np.cumsum(sizes[part])])
+        # A token of a text is as far into its word's ids as it is behind the word's first token.
+        sources = np.arange(before[-1]) + np.repeat(starts[part] - before[:-1], sizes[part])
+        ids.append(pa.ListArray.from_arrays(pa.array(before[edges - edges[0]], pa.int32()), pa.array(tokens[sources])))
+    return pa.table({"doc_id": documents["doc_ids"].combine_chunks().flatten(), "ids": pa.chunked_array(ids)})
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -155,8 +170,8 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
                 {
                     "block": block,
                     "bucket": int(bucket),
-                    "numbers": packed(part),
-                    "words": zstandard.compress(json.dumps(names[part].tolist(), ensure_ascii=False).encode()),
+                    "steps": packed(np.diff(part, prepend=0)),
+                    "words": zstandard.compress(json.dumps(names[part].tolist(), ensure_ascii=False).encode(), LEVEL),
                 }
                 for bucket, part in zip(found, np.split(order, starts[1:]), strict=False)
             ]
@@ -174,22 +189,22 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
                 ids = [known[word] for word in json.loads(zstandard.decompress(words))]
                 sizes.append(packed(np.array([len(i) for i in ids])))
                 joined.append(packed(np.concatenate(ids)))
-            columns = [batch["block"], batch["numbers"], pa.array(sizes), pa.array(joined)]
-            yield pa.RecordBatch.from_arrays(columns, ["words_block", "numbers", "sizes", "ids"])
+            columns = [batch["block"], batch["steps"], pa.array(sizes), pa.array(joined)]
+            yield pa.RecordBatch.from_arrays(columns, ["words_block", "steps", "sizes", "ids"])
 
     table = stored(
         docs.select("doc_id", "text").mapInArrow(
             listed,
             f"doc_ids array<{id_type}>, block long, lengths array<int>, places binary, "
-            "bucket int, numbers binary, words binary",
+            "bucket int, steps binary, words binary",
         ),
         "listed-words",
     )
-    words = table.where("bucket is not null").select("block", "bucket", "numbers", "words")
+    words = table.where("bucket is not null").select("block", "bucket", "steps", "words")
     found = (
         words.repartition(buckets, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(encoded, "words_block long, numbers binary, sizes binary, ids binary")
+        .mapInArrow(encoded, "words_block long, steps binary, sizes binary, ids binary")
     )
     return (
         table.where("bucket is null")
@@ -221,7 +236,8 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks_file)
-        for batch in batches:
+        parts = (batch.slice(at, DOCUMENTS_AT_ONCE) for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
+        for batch in parts:
             lists = batch["ids"]
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             known = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)
