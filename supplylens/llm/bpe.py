@@ -17,19 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from supplylens.llm.packing import SPLIT_PATTERN
 from supplylens.llm.storage import stored
 
 WORDS = regex.compile(SPLIT_PATTERN)
 
-#: Documents whose tokens are looked up together; bounds the memory of a task.
+#: Documents whose tokens are looked up together, which bounds the memory of a task.
 DOCUMENTS_AT_ONCE = 256
 
 #: Compression of what is shuffled.
@@ -215,38 +215,17 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     )
 
 
-@functools.cache
-def token_bytes(ranks_file: str) -> pa.Array:
-    """The bytes of each token id, and null after the last one."""
-    ranks = read_ranks(ranks_file)
-    table: list[bytes | None] = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return pa.array(table, pa.binary())
-
-
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of ``encoded`` with ``decoded``, the bytes of the ids joined in order.
+    """``encoded`` with ``decoded``, the bytes of its ``ids`` (array of int) joined in order.
 
-    The token-byte table has the size of a vocabulary, so every task holds it whole and joins it
-    to the ids without a shuffle. Null ``ids``, and ids that the table lacks, give null; an empty
-    array gives no bytes. Other columns are ignored.
+    The token-byte table has the size of a vocabulary. It goes to every task as a constant, in
+    hexadecimal digits, and is joined to the ids there by position. Null ``ids``, and ids that
+    the table lacks, give null; an empty array gives no bytes. An existing ``decoded`` is replaced.
     """
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(ranks_file)
-        parts = (batch.slice(at, DOCUMENTS_AT_ONCE) for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
-        for batch in parts:
-            lists = batch["ids"]
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            known = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-            tokens = pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), table.take(pa.array(known, pa.int32())), mask=lists.is_null()
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], lists, pc.binary_join(tokens, b"")], ["doc_id", "ids", "decoded"]
-            )
-
-    return encoded.select("doc_id", "ids").mapInArrow(joined, f"doc_id {id_type}, ids array<int>, decoded binary")
+    ranks = read_ranks(ranks_file)
+    table = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token.hex()
+    tokens = F.transform("ids", lambda i: F.get(F.split(F.lit(" ".join(table)), " "), i))
+    known = ~F.exists("ids", lambda i: (i < 0) | (i >= len(table)))
+    return encoded.withColumn("decoded", F.when(known, F.unhex(F.array_join(tokens, ""))))
