@@ -93,8 +93,8 @@ def rolling_columns(windows=ROLLING) -> dict[str, Column]:
     return out
 
 
-def calendar_columns(season: int = SEASON) -> dict[str, Column]:
-    woy = F.pmod(F.col("week_no"), F.lit(season)).cast("long")
+def calendar_columns(season: int = SEASON, week_no: Column | None = None) -> dict[str, Column]:
+    woy = F.pmod(F.col("week_no") if week_no is None else week_no, F.lit(season)).cast("long")
     angle = F.lit(2.0 * math.pi) * woy / F.lit(float(season))
     return {"week_of_year": woy, "sin_w": F.sin(angle), "cos_w": F.cos(angle)}
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from supplylens.functions.numeric import round_half_even
 from supplylens.operators import demand as dm
 from supplylens.operators import demand_evidence
+from supplylens.operators import demand_trees as trees
 from supplylens.operators import holt_winters as hw
 from supplylens.operators import models
-from supplylens.sources.sinks import run_output_dir
+from supplylens.sources.sinks import run_output_dir, write_table
 from supplylens.sources.tables import read_input
 from supplylens.streaming.state import SnapshotTable
 
@@ -119,19 +120,21 @@ def demand_forecast_bands(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecast_bands(hw.holt_winters(series, horizon=HORIZON, params=FIXED_PARAMS))
 
 
-def gbt_demand_model(features: DataFrame, rounds: int = GBT_ROUNDS):
+def training_features(series: DataFrame, features: DataFrame) -> DataFrame:
+    """The feature table relative to each series' mean demand before its holdout."""
+    return trees.relative_features(features, trees.mean_demand(series, dm.LAST_WEEK - dm.HOLDOUT))
+
+
+def gbt_demand_model(relative: DataFrame, rounds: int = GBT_ROUNDS):
     """Pooled boosted trees on training weeks of every series."""
-    train = dm.mark_holdout(features).where(~F.col("_holdout"))
-    return models.gbt_regressor(train, dm.FEATURES, "demand_cartons", rounds=rounds)
+    return trees.fit_trees(dm.mark_holdout(relative).where(~F.col("_holdout")), rounds)
 
 
-def backtest(series: DataFrame, features: DataFrame, model) -> DataFrame:
+def backtest(series: DataFrame, relative: DataFrame, model) -> DataFrame:
     """Holdout actuals beside Holt-Winters (26 weeks ahead) and boosted-tree (one step) forecasts."""
     hw_fc = hw.holt_winters(series, horizon=dm.HOLDOUT, holdout=dm.HOLDOUT)
-    test = dm.mark_holdout(features).where("_holdout")
-    scored = model.transform(models.assemble(test, dm.FEATURES)).select(
-        "series_id", "week_no", F.col("prediction").alias("_gb")
-    )
+    test = dm.mark_holdout(relative).where("_holdout")
+    scored = trees.predictions(model, test).select("series_id", "week_no", F.col("predicted").alias("_gb"))
     joined = hw_fc.join(scored, ["series_id", "week_no"], "left")
     return joined.select(
         "series_id",
@@ -144,8 +147,8 @@ def backtest(series: DataFrame, features: DataFrame, model) -> DataFrame:
 
 def demand_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     series = dense_demand_series(spark, input_dir)
-    features = dm.feature_table(series)
-    bt = backtest(series, features, gbt_demand_model(features))
+    relative = training_features(series, dm.feature_table(series))
+    bt = backtest(series, relative, gbt_demand_model(relative))
     return bt.select(
         "series_id", "week_no", "actual",
         round_half_even(F.col("_hw"), 1).alias("holt_winters"),
@@ -154,10 +157,68 @@ def demand_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def gbt_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
-    model = gbt_demand_model(demand_feature_table(spark, input_dir))
+    series = dense_demand_series(spark, input_dir)
+    model = gbt_demand_model(training_features(series, dm.feature_table(series)))
     return models.importance_table(spark, model, dm.FEATURES)
 
 
+def winning_models(tested: DataFrame, series: DataFrame) -> DataFrame:
+    """The model with the lower holdout MAPE for each series that is long enough to forecast.
+
+    Weeks without demand don't count. Holt-Winters wins ties, and where there is no MAPE.
+    """
+    def error(forecast: str):
+        return F.avg(F.when(F.col("actual") != 0, F.abs(F.col("actual") - F.col(forecast)) / F.col("actual"))) * 100
+
+    errors = tested.groupBy("series_id").agg(error("_hw").alias("mape_holt_winters"), error("_gb").alias("mape_gradient_boosting"))
+    long_enough = series.groupBy("series_id").agg(F.count("*").alias("weeks")).where(F.col("weeks") >= hw.MIN_FIT_WEEKS)
+    trees_win = F.col("mape_gradient_boosting") < F.col("mape_holt_winters")
+    return long_enough.join(errors, "series_id", "left").select(
+        "series_id",
+        "mape_holt_winters",
+        "mape_gradient_boosting",
+        F.when(trees_win, "gradient_boosting").otherwise("holt_winters").alias("model"),
+    )
+
+
+def winning_model_forecast_run(spark: SparkSession, input_dir: str, output_dir: str | None = None,
+                               rounds: int = GBT_ROUNDS) -> DataFrame:
+    """Forecast every series by the model that did better on its last 26 weeks, refitted on all weeks.
+
+    Writes both models' errors with the winner of each series, the series too short to fit, and
+    the 12-week forecast with its 95% band, which is returned.
+    """
+    out = run_output_dir(spark, "winning-forecast", output_dir)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, os.path.join(out, name)))
+
+    series = stored(dense_demand_series(spark, input_dir), "series")
+    features = stored(dm.feature_table(series), "features")
+    relative = training_features(series, features)
+    tested = stored(backtest(series, relative, gbt_demand_model(relative, rounds)), "backtest")
+    winners = stored(winning_models(tested, series), "winners")
+    write_table(hw.short_series(series), os.path.join(out, "short_series"))
+
+    def won_by(model: str) -> DataFrame:
+        return series.join(winners.where(F.col("model") == model), "series_id", "left_semi")
+
+    smoothed = hw.holt_winters(won_by("holt_winters"), horizon=HORIZON).select("series_id", "week_no", "forecast", "resid_sd")
+    scales = trees.mean_demand(series)
+    relative = trees.relative_features(features, scales)
+    refitted = trees.fit_trees(relative, rounds)
+    residual = F.col("demand_cartons") - F.col("predicted")
+    spread = trees.predictions(refitted, relative).groupBy("series_id").agg(F.stddev_pop(residual).alias("resid_sd"))
+    grown = trees.forecast_ahead(won_by("gradient_boosting"), scales, refitted, HORIZON).join(spread, "series_id")
+    forecasts = smoothed.unionByName(grown)
+    return stored(
+        forecast_bands(forecasts).join(winners.select("series_id", "model"), "series_id").select(
+            "series_id", "week_no", "model", "forecast_cartons", "lo_95", "hi_95"
+        ),
+        "forecast",
+    )
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _DENSE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM demand_weeks),

@@ -88,8 +88,9 @@ def demand_forecast_run(spark: SparkSession, input_dir: str, output_dir: str | N
     out = run_output_dir(spark, "demand", output_dir)
     series = _stored(spark, dm.dense_series(read_input(spark, input_dir, "demand_weeks")), out, "series")
     features = _stored(spark, dm.feature_table(series), out, "features")
-    model = demand_plans.gbt_demand_model(features, rounds=rounds)
-    bt = _stored(spark, demand_plans.backtest(series, features, model), out, "_backtest_raw")
+    relative = demand_plans.training_features(series, features)
+    model = demand_plans.gbt_demand_model(relative, rounds=rounds)
+    bt = _stored(spark, demand_plans.backtest(series, relative, model), out, "_backtest_raw")
     write_table(
         bt.select("series_id", "week_no", "actual", round_half_even(F.col("_hw"), 1).alias("holt_winters"),
                   round_half_even(F.col("_gb"), 1).alias("gradient_boosting")),
