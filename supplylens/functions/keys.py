@@ -26,3 +26,8 @@ def sale_week(ts: Column | str) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     micros = F.unix_micros(t) - F.lit(WEEK_ONE_START_MICROS)
     return (F.floor(micros / F.lit(float(WEEK_MICROS))) + 1).cast("long")
+
+
+def quarter(ts: Column | str) -> Column:
+    """Number of the 13-week quarter of a timestamp, the first one starting 2023-07-03 00:00 UTC."""
+    return F.ceil(sale_week(ts) / F.lit(13)).cast("int")

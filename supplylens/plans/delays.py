@@ -10,16 +10,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.functions.numeric import round_half_even
+from supplylens.functions.keys import quarter
+from supplylens.functions.numeric import round_half_even, safe_div
 from supplylens.operators import classification as clf
 from supplylens.operators import delays as dl
+from supplylens.operators import features as feat
+from supplylens.operators import growing_models as growing
 from supplylens.operators import models
 from supplylens.operators.cleaning import shipment_model_set
-from supplylens.sources.sinks import run_output_dir
+from supplylens.sources.sinks import run_output_dir, write_table
 from supplylens.sources.tables import read_input
 
 FOREST_TREES = 400
 NEW_DAYS = 28
+# Models need a full year of history.
+FIRST_TESTED_QUARTER = 5
 
 
 def model_set(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -169,6 +174,51 @@ def delay_risk_scoring(spark: SparkSession, input_dir: str, model_dir: str | Non
     return top.select("shipment_id", "booked_at", "distance_km", "weather", "carrier", "delay_risk")
 
 
+def delay_model_quarterly_run(spark: SparkSession, input_dir: str, output_dir: str | None = None,
+                              first_quarter: int = FIRST_TESTED_QUARTER) -> DataFrame:
+    """How well a delay model warns in each quarter if it is trained anew on all shipments before it.
+
+    Writes the scored shipments and the odds ratios of every quarter, and the metrics table, which
+    is returned: training and test sizes, precision and recall at a risk of one half, and ROC AUC.
+    """
+    out = run_output_dir(spark, "quarterly-delay-model", output_dir)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, os.path.join(out, name)))
+
+    shipments = model_set(spark, input_dir).withColumn("quarter", quarter("booked_at")).where("quarter > 0")
+    encoded, dummies = feat.one_hot(shipments, dl.CATEGORICAL)
+    features = [*dl.NUMERIC, *dummies]
+    rows = stored(encoded.select("shipment_id", "quarter", dl.LABEL, *features), "model_rows")
+    fitted = growing.fit_growing(rows, dl.NUMERIC, dummies, dl.LABEL, "quarter", first_quarter)
+
+    odds = [(m.period, name, float(w)) for m in fitted for name, w in zip(features, m.weights[1:])]
+    write_table(
+        spark.createDataFrame(odds, "quarter int, feature string, coefficient double").withColumn("odds_ratio", F.exp("coefficient")),
+        os.path.join(out, "odds_ratios"),
+    )
+    scored = growing.score_periods(rows, features, "quarter", fitted).select(
+        "quarter", "shipment_id", F.col(dl.LABEL).alias("label"), "score"
+    )
+    scored = stored(scored, "scored")
+    warned, late = F.col("score") >= clf.THRESHOLD, F.col("label") == 1
+    counts = scored.groupBy("quarter").agg(
+        F.count("*").alias("n_test"), F.count_if(late).alias("n_delayed"), F.count_if(warned).alias("_warned"),
+        F.count_if(warned & late).alias("_hits"),
+    )
+    sizes = spark.createDataFrame([(m.period, m.n_train) for m in fitted], "quarter int, n_train long")
+    metrics = counts.join(F.broadcast(sizes), "quarter").join(clf.roc_auc_by(scored, "quarter"), "quarter").select(
+        "quarter",
+        "n_train",
+        "n_test",
+        "n_delayed",
+        F.coalesce(safe_div(F.col("_hits"), F.col("_warned")), F.lit(0.0)).alias("precision"),
+        F.coalesce(safe_div(F.col("_hits"), F.col("n_delayed")), F.lit(0.0)).alias("recall"),
+        "roc_auc",
+    )
+    return stored(metrics, "metrics")
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _MODEL_SET_SQL = """
 WITH s AS (SELECT DISTINCT * FROM shipments),
