@@ -15,7 +15,7 @@ from supplylens.operators import holt_winters as hw
 from supplylens.operators import models
 from supplylens.sources.sinks import run_output_dir, write_table
 from supplylens.sources.tables import read_input
-from supplylens.streaming.state import SnapshotTable
+from supplylens.streaming.state import BucketTable
 
 HORIZON = 12
 BAND_Z = 1.96
@@ -44,13 +44,12 @@ def demand_event_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
 def upsert_loads(spark: SparkSession, table_dir: str, new_loads: DataFrame) -> DataFrame:
     """Upsert ``new_loads`` into the keyed current-demand table stored at ``table_dir``.
 
-    Each upsert writes a new snapshot merged from the newest one; a merge keeps the
-    latest load per (series_id, week_no), so re-applying loads leaves the table as it was.
+    The table is dealt to buckets by week, so a load rewrites only those of its weeks. A merge
+    keeps the latest load per (series_id, week_no), so re-applying loads leaves the table as it was.
     """
-    table = SnapshotTable(spark, table_dir)
+    table = BucketTable(spark, table_dir, by="week_no")
     last = table.latest_version()
-    version = 0 if last is None else last + 1
-    table.write(dm.merge_loads(table.read(), new_loads), version)
+    table.update(new_loads, dm.merge_loads, 0 if last is None else last + 1)
     return table.read()
 
 

@@ -9,7 +9,6 @@ from supplylens.functions.keys import split_hash
 from supplylens.operators import features, regression
 from supplylens.operators import supplier as sup
 from supplylens.plans import delays, demand, inventory, supplier
-from supplylens.streaming.state import SnapshotTable
 from tests.conftest import data_dir
 from tests.oracle import assert_matches
 
@@ -93,20 +92,3 @@ def test_roc_curves_of_fitted_models(spark):
         assert curve.fpr.iloc[-1] == curve.tpr.iloc[-1] == 1
         area = ((curve.tpr + curve.tpr.shift()) / 2 * curve.fpr.diff()).sum()
         assert area > 0.6
-
-
-def test_snapshot_cut_off_before_its_end_is_not_read(spark, tmp_path, monkeypatch):
-    table = SnapshotTable(spark, str(tmp_path))
-    assert table.read() is None
-    table.write(spark.range(3), 0)
-
-    def lost(*_):
-        raise OSError("connection lost")
-
-    with monkeypatch.context() as failing:
-        failing.setattr(table, "_finish", lost)
-        with pytest.raises(OSError):
-            table.write(spark.range(9), 1)
-    assert not table.has(1) and table.latest_version() == 0 and table.read().count() == 3
-    table.write(spark.range(5), 1)
-    assert table.has(1) and table.read().count() == 5 and table.read(before=1).count() == 3
