@@ -34,6 +34,7 @@ from supplylens.plans import delays as delay_plans
 from supplylens.plans import demand as demand_plans
 from supplylens.plans import freight as freight_plans
 from supplylens.plans import inventory as inventory_plans
+from supplylens.sources.finished import FinishedAnalyses
 from supplylens.sources.sinks import run_output_dir, write_table
 from supplylens.sources.tables import read_input
 
@@ -175,24 +176,43 @@ def sku_segmentation_run(spark: SparkSession, input_dir: str, output_dir: str |
     return _stored(spark, profile.select("sku_id", "cluster", "segment"), out, "assignments")
 
 
-def kpi_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def finished_analyses(spark: SparkSession, input_dir: str, output_dir: str, results: dict[str, str],
+                      rounds: int, trees: int) -> dict[str, str]:
+    """The result folder of each analysis: the one in ``results``, else one below ``output_dir`` that was
+    made from the same input files, else that of a new run."""
+    store = FinishedAnalyses(spark, output_dir)
+    analyses = {
+        "demand": (["demand_weeks"], lambda out: demand_forecast_run(spark, input_dir, out, rounds=rounds), f"rounds={rounds}"),
+        "inventory": (["sku_master", "lead_cycles"], lambda out: inventory_policy_run(spark, input_dir, out), ""),
+        "delay": (["shipments"], lambda out: shipment_delay_run(spark, input_dir, out, trees=trees), f"trees={trees}"),
+        "supplier": (["inspections", "lead_times"], lambda out: supplier_quality_run(spark, input_dir, out), ""),
+        "freight": (["freight_moves", "lanes"], lambda out: freight_cost_run(spark, input_dir, out, trees=trees), f"trees={trees}"),
+        "segments": (["sku_profile"], lambda out: sku_segmentation_run(spark, input_dir, out), ""),
+        "basket": (["basket_lines"], lambda out: basket_rules_run(spark, input_dir, out), ""),
+    }
+    return {
+        name: results.get(name) or store.folder(name, input_dir, tables, run, settings)
+        for name, (tables, run, settings) in analyses.items()
+    }
+
+
+def kpi_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None, results: dict[str, str] | None = None,
+                rounds: int = demand_plans.GBT_ROUNDS, trees: int = delay_plans.FOREST_TREES) -> DataFrame:
     """Three headline figures per analysis as (analysis, kpi, value) rows.
 
-    Runs every analysis job into one output folder and reads the figures from the
-    stored result tables; every figure is a small aggregate of those tables.
+    Reads the figures from stored result tables; each is a small aggregate of one of them.
+    ``results`` names the folders of analyses that are finished already. Others are run into
+    ``output_dir``, where a later call finds them: with the same ``output_dir`` only analyses
+    whose input files changed are run again.
     """
     out = run_output_dir(spark, "kpi", output_dir)
-    sub = {name: os.path.join(out, name) for name in ("demand", "inventory", "delay", "supplier", "freight", "segments", "basket")}
-    demand_run = demand_forecast_run(spark, input_dir, sub["demand"])
-    plan = inventory_policy_run(spark, input_dir, sub["inventory"])
-    delay_metrics = shipment_delay_run(spark, input_dir, sub["delay"])
-    card = supplier_quality_run(spark, input_dir, sub["supplier"])
-    quotes = freight_cost_run(spark, input_dir, sub["freight"])
-    assignments = sku_segmentation_run(spark, input_dir, sub["segments"])
-    basket_rules_run(spark, input_dir, sub["basket"])
+    folders = finished_analyses(spark, input_dir, out, results or {}, rounds, trees)
 
     def read(job: str, table: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(sub[job], table))
+        return spark.read.parquet(os.path.join(folders[job], table))
+
+    forecast, plan, delay_metrics = read("demand", "forecast"), read("inventory", "plan"), read("delay", "metrics")
+    card, quotes, assignments = read("supplier", "scorecard"), read("freight", "quotes"), read("segments", "assignments")
 
     def kpi(analysis: str, name: str, value_df: DataFrame) -> DataFrame:
         return value_df.select(F.lit(analysis).alias("analysis"), F.lit(name).alias("kpi"), F.col("value").cast("double"))
@@ -206,7 +226,7 @@ def kpi_summary(spark: SparkSession, input_dir: str, output_dir: str | None = No
     parts = [
         kpi("demand", "mape_holt_winters", metrics.where("model = 'holt_winters'").agg(F.avg("mape_holdout_pct").alias("value"))),
         kpi("demand", "mape_gradient_boosting", metrics.where("model = 'gradient_boosting'").agg(F.avg("mape_holdout_pct").alias("value"))),
-        kpi("demand", "horizon_weeks", demand_run.agg(F.max("week_no") - F.min("week_no") + 1).toDF("value")),
+        kpi("demand", "horizon_weeks", forecast.agg(F.max("week_no") - F.min("week_no") + 1).toDF("value")),
         kpi("inventory", "skus", plan.agg(F.count(F.lit(1)).alias("value"))),
         kpi("inventory", "a_value_share_pct", abc.agg(F.coalesce(F.sum(F.when(F.col("abc_class") == "A", F.col("value_share_pct"))), F.lit(0.0)).alias("value"))),
         kpi("inventory", "top_sku_achieved", top_sku.join(service, "sku_id", "left").select(F.col("achieved").alias("value"))),
