@@ -34,15 +34,15 @@ def runs_in_buckets(hashes: str) -> Column:
     )
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> DataFrame:
+def bucket_weights(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0, most_trusted: int = 100_000) -> DataFrame:
     """One row with ``weights``: for each bucket, log(share among trusted / share in the corpus).
 
     Every document counts for the corpus, and those whose ``doc_id`` is in ``trusted`` also for
-    the target. Tasks add up their runs by bucket before the shuffle.
+    the target. Of more than ``most_trusted`` ids, those with the least hashes are taken, so that
+    they can be sent to every task and no text is shuffled. Tasks add up their runs by bucket.
     """
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("target", F.lit(1)), "doc_id", "left"
-    )
+    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("target", F.lit(1))), "doc_id", "left")
     counts = (
         marked.select(F.coalesce("target", F.lit(0)).alias("target"), hashed_words(F.col("text")).alias("hashes"))
         .select("target", F.explode(runs_in_buckets("hashes")).alias("bucket"))
