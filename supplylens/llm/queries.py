@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import string
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,8 +114,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with personal data and secrets replaced, under the key set for the session."""
-    key = spark.conf.get("supplylens.surrogates.key", "no key set")
+    """Every document with personal data and secrets replaced, under the key set for the session or else a new one."""
+    key = spark.conf.get("supplylens.surrogates.key", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(table(spark, sf_dir, "documents"), key).select("doc_id", "text", "replaced")
 
 

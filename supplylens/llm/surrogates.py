@@ -19,9 +19,23 @@ MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|госпожа"
 
 EMAIL = r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
+OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Four numbers with dots, but not those of a version or a chapter.
+ADDRESS = rf"(?<![\w.])(?<!(?i:version|release|build|section|chapter)[ :]{{1,2}}){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,}"
-NUMBER = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,}(?!\w)"
+#: Phone numbers: with a country code, with the area code in brackets, in groups of three, three
+#: and four, or of any form after a word that announces them.
+PHONE = "|".join(
+    [
+        r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+        r"(?:\d{1,3}[ .-])?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}",
+        r"(?:\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+        r"(?<=(?i:phone|mobile|call|fax|tel|telefon|téléphone|teléfono)[.:]{0,2} )\d(?:[ .-]?\d){6,12}",
+    ]
+)
+#: Payment cards and social security numbers.
+CARD = r"\d{4}(?:[ -]?\d{4}){3}|\d{3}-\d{2}-\d{4}"
+NUMBER = rf"(?<![\w.])(?:{CARD}|{PHONE})(?!\w|[.-]\d)"
 #: One part of a name, without a possessive 's.
 PART = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
 NAME = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {PART}(?: {PART})?"

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -263,6 +264,57 @@ def test_quality_counts_match_brute_force(spark, docs, empty, texts):
     assert likelihood.score_quality(empty, trusted).count() == 0
 
 
+def test_quality_ratio_matches_brute_force(spark, docs, texts):
+    trusted = range(0, 60, 2)
+    table = spark.createDataFrame([(i,) for i in trusted] * 2, "doc_id long")
+    got = {r.doc_id: r for r in likelihood.score_quality(docs, table, threshold=0.05).collect()}
+
+    def buckets(text):
+        words = [xxhash.xxh64_intdigest(w.encode(), 42) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        pairs = []
+        for i, word in enumerate(words):
+            seed = xxhash.xxh64_intdigest(word.to_bytes(8, "little"), 42)
+            pairs.append(xxhash.xxh64_intdigest(words[i - 1].to_bytes(8, "little"), seed) if i else seed)
+        return [h % likelihood.BUCKETS for h in words + pairs]
+
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    corpus, target = collections.Counter(), collections.Counter()
+    for doc_id, text in rows:
+        corpus.update(buckets(text))
+        if doc_id in trusted:
+            target.update(buckets(text))
+
+    def share(counts, bucket):
+        return np.log((counts[bucket] + 1) / (counts.total() + likelihood.BUCKETS))
+
+    for i, text in enumerate(texts):
+        runs = buckets(text)
+        ratio = sum(share(target, b) - share(corpus, b) for b in runs) / max(len(runs), 1)
+        assert got[i].ratio == pytest.approx(ratio)
+        assert got[i].kept == (not got[i].base_failed and ratio >= 0.05)
+    assert {r.kept for r in got.values()} == {True, False}
+
+
+def test_ordinary_numbers_stay(spark):
+    """All texts here are made up."""
+    clean = [
+        "World War II (1939-1945) began on 1939-09-01. Population 1234567, version 10.2.3.4",
+        "ISBN 978-0-306-40615-7 or 9780306406157, 0-306-40615-2; it cost 12 500 000 or 1.234.567,89 euros",
+        "Chapter 1.2.3.4 of 300.1.2.3, part 20240131123456, pages 100-200 300-400, 3.14159265358979",
+    ]
+    numbers = [
+        "+44 20 7946 0958", "(020) 7946 0958", "988-555-2485", "phone: 5552485", "4539 1488 0343 6467",
+        "4539148803436467", "078-05-1120", "42.144.35.254", "+1 (988) 555-2485", "Tel. 030 1234567",
+    ]
+    rows = [(i, t) for i, t in enumerate([*clean, *(f"It is {n}, or so." for n in numbers)])]
+    got = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    texts = {r.doc_id: r.text for r in got}
+    assert [texts[i] for i in range(len(clean))] == clean
+    for i, number in enumerate(numbers, len(clean)):
+        digits = re.search(r"[\d+(][\d+() .-]*\d", number)[0]
+        assert digits not in texts[i] and len(re.findall(r"\d", texts[i])) >= 4
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark, docs, empty):
     """All personal data and secrets here are made up."""
     rows = [
