@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from supplylens.operators import segments as sg
 from supplylens.plans import segments
@@ -82,3 +84,22 @@ def test_kmeans_recovers_planted_groups(spark):
     model, cost = sg.kmeans_best_of(df, 3, starts=3)
     out = sg.assign(model, df).select("truth", "cluster").distinct().collect()
     assert len(out) == 3 and len({r.cluster for r in out}) == 3
+
+
+def test_inertia_is_close_to_that_of_many_whole_fits(spark):
+    points = segments.stored_profiles(spark, data_dir())
+    data = VectorAssembler(inputCols=list(sg.Z_FEATURES), outputCol="features").transform(points).select("features").cache()
+    found = sg.kmeans_sweep(points, range(2, 8))
+    for k in range(2, 8):
+        whole = min(KMeans(k=k, seed=seed, maxIter=300, tol=1e-6).fit(data).summary.trainingCost for seed in range(4))
+        assert found[k][1] <= whole * 1.01
+        clustered = sg.assign(found[k][0], points).toPandas()
+        x = clustered[list(sg.Z_FEATURES)].to_numpy()
+        centres = np.array(sorted(map(list, found[k][0])))
+        assert ((x - centres[clustered.cluster]) ** 2).sum() == pytest.approx(found[k][1])
+
+
+def test_fewer_points_than_clusters(spark):
+    points = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0)], "a double, b double")
+    centres, inertia = sg.kmeans_best_of(points, 4, starts=2, cols=["a", "b"])
+    assert inertia == 0 and sg.assign(centres, points, ["a", "b"]).select("cluster").distinct().count() == 2
