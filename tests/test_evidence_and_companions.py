@@ -54,8 +54,9 @@ def test_event_uplift_finds_the_effects_that_demand_was_made_with(spark):
     assert found.loc["without promotions"].drop("n_weeks").isna().all()
 
 
-def test_interaction_model_matches_least_squares_on_the_plain_product(spark, tmp_path):
-    d = data_dir()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_interaction_model_matches_least_squares_on_the_plain_product(spark, tmp_path, scale):
+    d = data_dir(scale)
     found = freight.freight_cost_interaction_model(spark, d, str(tmp_path / "f")).toPandas().set_index("model")
     x = duck(d, freight.FREIGHT_DESIGN_MATRIX_SQL)
     moves = x.merge(duck(d, freight._FREIGHT_SQL + "SELECT shipment_id, split, total_cost_inr FROM sp"), on="shipment_id")
@@ -69,3 +70,7 @@ def test_interaction_model_matches_least_squares_on_the_plain_product(spark, tmp
     assert row.rmse_test == pytest.approx(np.sqrt((left[~train] ** 2).mean()), rel=1e-6)
     assert row.r2 == pytest.approx(1 - (left[train] ** 2).sum() / ((y[train] - y[train].mean()) ** 2).sum(), rel=1e-9)
     assert row.r2 >= found.loc["additive"].r2
+    beta, *_ = np.linalg.lstsq(columns[train, :-1], y[train], rcond=None)
+    left = y - columns[:, :-1] @ beta
+    assert found.loc["additive"].rmse_test == pytest.approx(np.sqrt((left[~train] ** 2).mean()), rel=1e-6)
+    assert found.loc["additive"].r2_test == pytest.approx(1 - (left[~train] ** 2).sum() / ((y[~train] - y[~train].mean()) ** 2).sum(), rel=1e-6)
