@@ -50,7 +50,7 @@ def festival_flag(week_no: Column) -> Column:
     return ((pos >= FESTIVAL_POSITIONS[0]) & (pos <= FESTIVAL_POSITIONS[1])).cast("int")
 
 
-def dense_series(demand: DataFrame, last_week: int = LAST_WEEK) -> DataFrame:
+def dense_series(demand: DataFrame, last_week: int | Column = LAST_WEEK) -> DataFrame:
     """One row per series and week from the series' first week through ``last_week``.
 
     Missing weeks are filled with 0 demand and no promotion and flagged; a null

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplylens.functions.keys import WEEK_MICROS, WEEK_ONE_START_MICROS
 from supplylens.functions.numeric import round_half_even
 from supplylens.operators import demand as dm
 from supplylens.operators import demand_evidence
 from supplylens.operators import demand_trees as trees
 from supplylens.operators import holt_winters as hw
-from supplylens.operators import models
+from supplylens.operators import models, short_history
 from supplylens.sources.sinks import run_output_dir, write_table
 from supplylens.sources.tables import read_input
 from supplylens.streaming.state import BucketTable
@@ -21,6 +23,8 @@ HORIZON = 12
 BAND_Z = 1.96
 FIXED_PARAMS = (0.3, 0.05, 0.2)
 GBT_ROUNDS = 400
+# Weeks after which past forecasts are replayed.
+REPLAYED_FROM = tuple(range(104, 145, 4))
 
 
 def loads(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -218,6 +222,63 @@ def winning_model_forecast_run(spark: SparkSession, input_dir: str, output_dir:
     )
 
 
+def short_history_forecast_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Twelve-week forecasts with bands for the series too short for the other models.
+
+    Writes the season index that they borrow from the long series, and the forecast, which is returned.
+    """
+    out = run_output_dir(spark, "short-history-forecast", output_dir)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write_table(df, os.path.join(out, name)))
+
+    usable = stored(short_history.usable_weeks(loads(spark, input_dir)), "usable_weeks")
+    index = stored(short_history.season_index(usable), "season_index")
+    return stored(forecast_bands(short_history.short_forecasts(usable, index, HORIZON)), "forecast")
+
+
+def replayed_forecasts(demand: DataFrame, origins: Sequence[int] = REPLAYED_FROM) -> DataFrame:
+    """The 12-week forecasts and bands as they would have been made at the end of each week in ``origins``.
+
+    Only loads of weeks up to then count that had arrived by the end of the week after. All origins
+    are fitted in one go, a series counting as another one at each of them.
+    """
+    in_time = F.filter(
+        F.array(*map(F.lit, origins)),
+        lambda o: (F.col("week_no") <= o) & (F.unix_micros("loaded_at") < WEEK_ONE_START_MICROS + (o + 1).cast("long") * WEEK_MICROS),
+    )
+    known = demand.withColumn("_origin", F.explode(in_time)).withColumn(
+        "series_id", F.concat(F.lpad(F.col("_origin").cast("string"), 4, "0"), "series_id")
+    )
+    origin = F.substring("series_id", 1, 4).cast("int")
+    bands = forecast_bands(hw.holt_winters(dm.dense_series(known, last_week=origin), horizon=HORIZON, params=FIXED_PARAMS))
+    return bands.withColumn("origin", origin).withColumn("series_id", F.expr("substring(series_id, 5)")).withColumn(
+        "weeks_ahead", (F.col("week_no") - F.col("origin")).cast("int")
+    )
+
+
+def forecast_error_by_horizon_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How forecast errors grow with distance, and how often the 95% band holds.
+
+    Replays forecasts from past weeks with the data known then. Writes each one beside the actual
+    demand, and returns the errors for every number of weeks ahead.
+    """
+    out = run_output_dir(spark, "forecast-errors", output_dir)
+    actual = dense_demand_series(spark, input_dir).select("series_id", "week_no", F.col("demand_cartons").alias("actual"))
+    replayed = replayed_forecasts(loads(spark, input_dir)).join(actual, ["series_id", "week_no"])
+    replayed = spark.read.parquet(write_table(replayed, os.path.join(out, "replayed")))
+    error = F.abs(F.col("actual") - F.col("forecast_cartons")) / F.col("actual")
+    errors = replayed.where("actual <> 0").groupBy("weeks_ahead").agg(
+        F.count("*").alias("n_forecasts"),
+        (100 * F.avg(error)).alias("mape"),
+        (100 * (F.sum("forecast_cartons") / F.sum("actual") - 1)).alias("bias_pct"),
+        F.avg(F.col("actual").between(F.col("lo_95"), F.col("hi_95")).cast("double")).alias("band_coverage"),
+    )
+    steps = spark.range(1, HORIZON + 1).select(F.col("id").cast("int").alias("weeks_ahead"))
+    table = steps.join(errors, "weeks_ahead", "left").na.fill(0, ["n_forecasts"])
+    return spark.read.parquet(write_table(table, os.path.join(out, "errors")))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 _DENSE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM demand_weeks),
@@ -308,3 +369,24 @@ SELECT series_id, model,
   count(*) AS n_weeks
 FROM lg GROUP BY series_id, model
 """
+
+SHORT_HISTORY_FORECAST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM demand_weeks),
+cur AS (SELECT series_id, week_no, demand_cartons::DOUBLE AS y FROM d
+        QUALIFY row_number() OVER (PARTITION BY series_id, week_no ORDER BY loaded_at DESC) = 1),
+f AS (SELECT series_id, 157 - min(week_no) AS weeks FROM cur GROUP BY series_id),
+u AS (SELECT cur.*, weeks, (week_no - 1) % 52 AS pos FROM cur JOIN f USING (series_id) WHERE y IS NOT NULL),
+li AS (SELECT *, regr_intercept(y, week_no) OVER w + regr_slope(y, week_no) OVER w * week_no AS line
+       FROM u WHERE weeks >= 104 WINDOW w AS (PARTITION BY series_id)),
+ix AS (SELECT pos, avg(y / line) AS s
+       FROM (SELECT *, min(line) OVER (PARTITION BY series_id) AS lowest FROM li) WHERE lowest > 0 GROUP BY pos),
+r AS (SELECT u.*, s FROM u LEFT JOIN ix USING (pos) WHERE weeks < 104
+      QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY week_no DESC) <= 13),
+lv AS (SELECT series_id, avg(y / s) AS level FROM r GROUP BY series_id),
+sd AS (SELECT series_id, level, stddev_pop(y - level * s) AS sd FROM r JOIN lv USING (series_id) GROUP BY series_id, level),
+fc AS (SELECT f.series_id, w AS week_no, round_even(level * s, 0) AS fc, sd
+       FROM f LEFT JOIN sd USING (series_id), range(157, 169) t(w) LEFT JOIN ix ON pos = (w - 1) % 52 WHERE weeks < 104)
+SELECT series_id, week_no::BIGINT AS week_no, fc AS forecast_cartons,
+  round_even(fc - 1.96::DOUBLE * sd, 0) AS lo_95, round_even(fc + 1.96::DOUBLE * sd, 0) AS hi_95
+FROM fc
+"""
