@@ -393,3 +393,19 @@ def test_pipeline_keeps_one_clean_copy(spark, texts, tmp_path):
     ids = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     assert len(texts) not in ids
     assert {i for i in range(60) if len(words_of(texts[i])) > 5} <= ids
+
+
+def test_stages_keep_columns_of_any_name(spark, texts, tmp_path):
+    """The second rows of the first documents are repeated ones; some ids are null."""
+    spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    names = ["doc_id", "a.b", "text", "toxicity", "removed_lines", "others", "class_id"]
+    rows = [(i if i % 9 else None, i, t, "own", -i, [i], "x") for i, t in enumerate([*texts, *texts[:3]])]
+    docs = spark.createDataFrame(rows, "doc_id long, `a.b` int, text string, toxicity string, removed_lines int, others array<int>, class_id string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.where("doc_id < 0")):
+            kept = stage(spark, given, str(tmp_path))
+            assert kept.columns == names and kept.schema == given.schema, name
+            found = kept.collect()
+            assert all(r["a.b"] == -r.removed_lines == r.others[0] and r.toxicity == "own" for r in found)
+            assert bool(found) == (given is docs)
