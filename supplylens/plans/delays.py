@@ -140,13 +140,29 @@ def roc_curves(scored: dict[str, DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, curves)
 
 
-def delay_model_roc_curves(spark: SparkSession, input_dir: str, trees: int = FOREST_TREES) -> DataFrame:
-    """ROC curves of the fitted logistic and forest models on test shipments."""
+def scored_tests(spark: SparkSession, input_dir: str, trees: int = FOREST_TREES) -> dict[str, DataFrame]:
+    """Test shipments scored by the fitted logistic and forest models."""
     enc, z_cols, dummies = dl.encoded(split_set(spark, input_dir))
     test = enc.where(F.col("split") == "test")
     logit, logit_cols = dl.fit_logistic(enc, z_cols, dummies)
     forest, forest_cols = dl.fit_forest(enc, dummies, trees=trees)
-    return roc_curves({"logistic": dl.score(logit, test, logit_cols), "random_forest": dl.score(forest, test, forest_cols)})
+    return {"logistic": dl.score(logit, test, logit_cols), "random_forest": dl.score(forest, test, forest_cols)}
+
+
+def delay_model_roc_curves(spark: SparkSession, input_dir: str, trees: int = FOREST_TREES) -> DataFrame:
+    """ROC curves of the fitted logistic and forest models on test shipments."""
+    return roc_curves(scored_tests(spark, input_dir, trees))
+
+
+def delay_risk_calibration(spark: SparkSession, input_dir: str, trees: int = FOREST_TREES) -> DataFrame:
+    """Whether the models' delay risks can be read as probabilities: predicted beside observed share per risk band."""
+    tables = [
+        clf.calibration(scored).select(
+            F.lit(model).alias("model"), "band", F.col("rows").alias("shipments"), F.col("mean_score").alias("mean_risk"), "observed_share"
+        )
+        for model, scored in scored_tests(spark, input_dir, trees).items()
+    ]
+    return functools.reduce(DataFrame.unionByName, tables)
 
 
 def delay_risk_scoring(spark: SparkSession, input_dir: str, model_dir: str | None = None,

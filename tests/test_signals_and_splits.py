@@ -92,3 +92,20 @@ def test_roc_curves_of_fitted_models(spark):
         assert curve.fpr.iloc[-1] == curve.tpr.iloc[-1] == 1
         area = ((curve.tpr + curve.tpr.shift()) / 2 * curve.fpr.diff()).sum()
         assert area > 0.6
+
+
+def test_calibration_of_fitted_models(spark):
+    found = delays.delay_risk_calibration(spark, data_dir(), trees=10).toPandas()
+    tests = {m: s.select("label", "score").toPandas() for m, s in delays.scored_tests(spark, data_dir(), trees=10).items()}
+    assert len(found) == 20
+    for model, bands in found.groupby("model"):
+        risk, label = (tests[model].score * 1000).round() / 1000, tests[model].label
+        assert bands.shipments.sum() == len(risk)
+        for row in bands.itertuples():
+            inside = (risk >= (row.band - 1) / 10) & ((risk < row.band / 10) | (row.band == 10))
+            assert row.shipments == inside.sum()
+            if inside.any():
+                assert row.mean_risk == pytest.approx(risk[inside].mean())
+                assert row.observed_share == pytest.approx(label[inside].mean())
+            else:
+                assert row.mean_risk != row.mean_risk and row.observed_share != row.observed_share
