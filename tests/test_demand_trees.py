@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from supplylens.operators import demand as dm
 from supplylens.operators import demand_trees as trees
+from supplylens.operators import models
 from supplylens.plans import demand
 from tests.conftest import data_dir
 
@@ -86,3 +87,17 @@ def test_forecast_by_the_better_model(spark, tmp_path, scale):
     assert (forecast[["forecast_cartons", "lo_95", "hi_95"]] % 1 == 0).all(axis=None)
     winners = spark.read.parquet(f"{out}/winners").toPandas().set_index("series_id")
     assert (winners.model == "gradient_boosting").eq(winners.mape_gradient_boosting < winners.mape_holt_winters).all()
+
+
+def test_boosting_rounds_run_one_task_per_core(spark, monkeypatch):
+    parts = []
+    fit = models.GBTRegressor.fit
+
+    def noted(self, data):
+        parts.append(data.rdd.getNumPartitions())
+        return fit(self, data)
+
+    monkeypatch.setattr(models.GBTRegressor, "fit", noted)
+    rows = spark.range(400).select((F.col("id") % 7).alias("x"), (F.col("id") % 7 * 2).alias("y")).repartition(50)
+    model = models.gbt_regressor(rows, ["x"], "y", rounds=3)
+    assert parts == [spark.sparkContext.defaultParallelism] and model.getNumTrees == 3
