@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.keys import sale_week
 from supplylens.operators import basket as bk
-from supplylens.operators.cleaning import basket_line_rows
+from supplylens.operators.cleaning import basket_line_rows, item_lines
 from supplylens.operators.companions import item_companions
 from supplylens.sources.sinks import ensure_checkpoint_dir, run_output_dir, write_table
 from supplylens.sources.tables import read_input
@@ -82,9 +82,10 @@ def approx_weekly_baskets_per_item(spark: SparkSession, input_dir: str) -> DataF
     groups: two baskets can land in one register and read as one. Spark plans a
     single distinct count as two hash aggregates, first on (item, week, basket) and
     then on (item, week) with partial counts, so the exact count costs two
-    skew-tolerant shuffles and no per-group sketch memory.
+    skew-tolerant shuffles and no per-group sketch memory. A resent line adds no basket,
+    so the first of them also removes the repeats, without a sort of all lines before it.
     """
-    weekly = lines(spark, input_dir).withColumn("week_no", sale_week("sold_at"))
+    weekly = item_lines(read_input(spark, input_dir, "basket_lines")).withColumn("week_no", sale_week("sold_at"))
     out = weekly.groupBy("item", "week_no").agg(F.count_distinct("txn_id").alias("est_baskets"))
     return out.select("item", "week_no", F.col("est_baskets").cast("long"))
 

@@ -122,6 +122,12 @@ def test_weekly_baskets_within_five_percent(spark):
     assert ((joined.est_baskets - joined.n).abs() <= 0.05 * joined.n).all()
 
 
+def test_weekly_baskets_need_no_sorted_lines(spark, capsys):
+    basket.approx_weekly_baskets_per_item(spark, data_dir()).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_frequent_itemsets_match_brute_force(spark):
     d = data_dir()
     got = basket.frequent_itemsets(spark, d).toPandas()
